@@ -62,14 +62,16 @@ def rejected_sales_rows(sales: DataFrame) -> DataFrame:
 def store_features(covariates: DataFrame, stores: DataFrame) -> DataFrame:
     """Distinct store-week covariate rows with the store's size and format code.
 
-    Rows with a bad date are dropped, markdowns default to 0 and the holiday
+    Rows are compared after their date is parsed, so a copy whose date text
+    only differs by padding counts once.  Rows with a bad date are dropped,
+    markdowns default to 0 and the holiday
     flag becomes 0/1.  A store missing from the master gets null Size and
     Size_Type.
     """
     cov = (
-        covariates.dropDuplicates()
-        .withColumn("Date", parse_day_first("Date"))
+        covariates.withColumn("Date", parse_day_first("Date"))
         .filter(F.col("Date").isNotNull())
+        .dropDuplicates()
         .fillna(0.0, subset=list(MARKDOWNS))
         .withColumn("IsHoliday", holiday_flag("IsHoliday"))
     )
