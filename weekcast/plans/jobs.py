@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import diagnostics as dg
 from ..operators import hierarchy, metrics, panel, reconcile
 from ..sources import sinks
 from ..sources.tables import read_forecast_runs, read_inputs, read_table
 from ..spec import DEFAULT_SPEC
+from . import explore
 
 BACKTEST = DEFAULT_SPEC.backtest_origin
 FUTURE = DEFAULT_SPEC.future_origin
@@ -214,3 +216,118 @@ def export_store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "store_forecast_files")
     sinks.write_result_files(text, path, "run_name")
     return text
+
+
+# ---------------------------------------------------------------- diagnostics
+
+
+def period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.period_changes(load_hierarchy(spark, data_dir))
+
+
+def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.rolling_stats(load_hierarchy(spark, data_dir), 10)
+
+
+def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.series_outliers(load_hierarchy(spark, data_dir), 2.0)
+
+
+def standardize_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.standardize_series(dg.period_changes(load_hierarchy(spark, data_dir)))
+
+
+def change_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.change_lags(dg.period_changes(load_hierarchy(spark, data_dir)), 8)
+
+
+def target_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.target_leads(load_store_weekly(spark, data_dir), 8)
+
+
+def change_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.change_correlations(dg.period_changes(load_hierarchy(spark, data_dir)), 8, 0.3)
+
+
+def lead_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.lead_correlations(load_store_weekly(spark, data_dir), 8)
+
+
+def persistent_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.persistent_predictors(dg.lead_correlations(load_store_weekly(spark, data_dir), 8), 0.3)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.correlation_matrix(load_store_weekly(spark, data_dir))
+
+
+def sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.histogram(load_store_weekly(spark, data_dir), ["Store"], "Weekly_Sales", 20)
+
+
+def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.feature_histograms(load_store_weekly(spark, data_dir))
+
+
+def _dense_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    dense = panel.densify_panel(load_panel(spark, data_dir))
+    return dense.filter(F.col("Date") <= F.lit(BACKTEST))
+
+
+def leaf_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.sales_quantiles(_dense_history(spark, data_dir), "key_Store_Dept", "Weekly_Sales")
+
+
+def approx_leaf_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.approx_quantiles(_dense_history(spark, data_dir), "key_Store_Dept", "Weekly_Sales")
+
+
+def acf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.acf(load_hierarchy(spark, data_dir), 30)
+
+
+def pacf(spark: SparkSession, data_dir: str) -> DataFrame:
+    series = sinks.write_and_read(load_hierarchy(spark, data_dir), "series")
+    return dg.pacf(dg.acf(series, 30), dg.series_lengths(series), 30)
+
+
+def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.adf_test(load_hierarchy(spark, data_dir))
+
+
+def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dg.seasonal_decompose(load_store_weekly(spark, data_dir), BACKTEST, 52)
+
+
+def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per series of every level."""
+    series = sinks.write_and_read(load_hierarchy(spark, data_dir), "series")
+    return explore.series_profile(series)
+
+
+def explore_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exploration reports and return the weeks whose total sales are outliers.
+
+    The reports cover the total, the top store and the top leaf (rolling
+    statistics, histograms, unit-root test, autocorrelations, outliers), the
+    change and lead correlations, the persistent predictors and the top
+    store's covariate histograms.
+    """
+    p = sinks.write_and_read(load_panel(spark, data_dir), "panel")
+    series = sinks.write_and_read(hierarchy.aggregate_hierarchy(p), "series")
+    stores = sinks.write_and_read(panel.store_weekly(p), "store_weekly")
+    picked = series.join(F.broadcast(explore.key_series(series)), "unique_id", "left_semi")
+    reports = {
+        "profile": explore.series_profile(picked),
+        "rolling_stats": dg.rolling_stats(picked, 10),
+        "histograms": dg.histogram(picked, ["unique_id"], "y", 20),
+        "acf": dg.acf(picked, 30),
+        "outliers": dg.series_outliers(picked, 2.0),
+        "change_correlations": dg.change_correlations(dg.period_changes(series), 8, 0.3),
+        "lead_correlations": dg.lead_correlations(stores, 8),
+        "feature_histograms": dg.feature_histograms(stores),
+    }
+    reports["persistent_predictors"] = dg.persistent_predictors(reports["lead_correlations"], 0.3)
+    for name, df in reports.items():
+        sinks.write_table(df, f"explore_{name}")
+    return explore.total_outliers(p, 2.0)

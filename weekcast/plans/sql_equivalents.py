@@ -412,3 +412,204 @@ ORDER BY tuning_time NULLS LAST, run_name, model LIMIT 1"""
 SELECTED_FORECAST_SQL = f"""
 WITH {RUNS_CTE}, pick AS ({SELECT_MODEL_SQL})
 SELECT r.* FROM runs r JOIN pick p ON p.run_name = r.run_name AND p.model = r.model"""
+
+# ---------------------------------------------------------------- diagnostics
+
+
+def _r(x: str, y: str) -> str:
+    return (
+        f"CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+        f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END"
+    )
+
+
+CHANGES_CTES = SERIES_CTES + """,
+changes AS (
+  SELECT unique_id, ds, y, y - lag(y) OVER w AS diff,
+    (y - lag(y) OVER w) / nullif(lag(y) OVER w, 0) AS pct
+  FROM series WINDOW w AS (PARTITION BY unique_id ORDER BY ds)
+)"""
+
+PERIOD_CHANGES_SQL = f"WITH {CHANGES_CTES}\nSELECT * FROM changes"
+
+ROLLING_STATS_SQL = f"""
+WITH {SERIES_CTES}
+SELECT unique_id, ds, y,
+  CASE WHEN count(*) OVER w = 10 AND count(y) OVER w = 10 THEN avg(y) OVER w END AS roll_mean,
+  CASE WHEN count(*) OVER w = 10 AND count(y) OVER w = 10 THEN stddev_samp(y) OVER w END AS roll_std
+FROM series WINDOW w AS (PARTITION BY unique_id ORDER BY ds ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+SERIES_OUTLIERS_SQL = f"""
+WITH {SERIES_CTES},
+z AS (
+  SELECT unique_id, ds, y,
+    (y - avg(y) OVER (PARTITION BY unique_id)) / nullif(stddev_pop(y) OVER (PARTITION BY unique_id), 0) AS z
+  FROM series
+)
+SELECT * FROM z WHERE abs(z) > 2"""
+
+STANDARDIZE_SERIES_SQL = f"""
+WITH {CHANGES_CTES}
+SELECT unique_id, ds,
+  (y - avg(y) OVER p) / CASE WHEN stddev_pop(y) OVER p = 0 THEN 1 ELSE stddev_pop(y) OVER p END AS z_y,
+  (diff - avg(diff) OVER p) / CASE WHEN stddev_pop(diff) OVER p = 0 THEN 1 ELSE stddev_pop(diff) OVER p END AS z_diff,
+  (pct - avg(pct) OVER p) / CASE WHEN stddev_pop(pct) OVER p = 0 THEN 1 ELSE stddev_pop(pct) OVER p END AS z_pct
+FROM changes WINDOW p AS (PARTITION BY unique_id)"""
+
+CHANGE_LAGS_SQL = f"""
+WITH {CHANGES_CTES}
+SELECT c.unique_id, c.ds, CAST(k.range AS INTEGER) AS lag,
+  lag(c.diff, CAST(k.range AS INTEGER)) OVER (PARTITION BY c.unique_id, k.range ORDER BY c.ds) AS diff_lag,
+  lag(c.pct, CAST(k.range AS INTEGER)) OVER (PARTITION BY c.unique_id, k.range ORDER BY c.ds) AS pct_lag
+FROM changes c, range(1, 9) k"""
+
+TARGET_LEADS_SQL = f"""
+WITH {STORE_WEEKLY_CTES}
+SELECT s.Store, s.Date, CAST(k.range AS INTEGER) AS lead,
+  lead(s.Weekly_Sales, CAST(k.range AS INTEGER)) OVER (PARTITION BY s.Store, k.range ORDER BY s.Date) AS y_lead
+FROM store_weekly s, range(1, 9) k"""
+
+CHANGE_CORRELATIONS_SQL = f"""
+WITH {CHANGES_CTES},
+lagged AS (
+  SELECT c.unique_id, c.y, k.range AS k,
+    lag(c.diff, CAST(k.range AS INTEGER)) OVER (PARTITION BY c.unique_id, k.range ORDER BY c.ds) AS d,
+    lag(c.pct, CAST(k.range AS INTEGER)) OVER (PARTITION BY c.unique_id, k.range ORDER BY c.ds) AS p
+  FROM changes c, range(0, 9) k
+),
+long AS (
+  SELECT unique_id, y, CASE WHEN k = 0 THEN 'diff' ELSE concat('diff_', k) END AS feature, d AS x FROM lagged
+  UNION ALL
+  SELECT unique_id, y, CASE WHEN k = 0 THEN 'pct' ELSE concat('pct_', k) END, p FROM lagged
+),
+r AS (SELECT unique_id, feature, regr_count(y, x) AS n, {_r('x', 'y')} AS r FROM long GROUP BY ALL)
+SELECT * FROM r WHERE abs(r) > 0.3"""
+
+_SERIES_COLS = ["Weekly_Sales"] + _COVS.split(", ") + ["IsHoliday"]
+_ALL_COLS = _SERIES_COLS + ["Size", "Size_Type"]
+
+LEAD_CORR_CTES = STORE_WEEKLY_CTES + """,
+leads AS (
+  SELECT s.*, CAST(k.range AS INTEGER) AS lead,
+    CASE WHEN k.range = 0 THEN s.Weekly_Sales
+         ELSE lead(s.Weekly_Sales, CAST(k.range AS INTEGER)) OVER (PARTITION BY s.Store, k.range ORDER BY s.Date) END
+      AS y_lead
+  FROM store_weekly s, range(0, 9) k
+),
+lead_corr AS (""" + "\n  UNION ALL\n".join(
+    f"  SELECT Store, '{c}' AS feature, lead, regr_count(y_lead, {c}) AS n, {_r(c, 'y_lead')} AS r "
+    f"FROM leads GROUP BY Store, lead"
+    for c in _SERIES_COLS
+) + "\n)"
+
+LEAD_CORRELATIONS_SQL = f"WITH {LEAD_CORR_CTES}\nSELECT * FROM lead_corr"
+
+PERSISTENT_PREDICTORS_SQL = f"""
+WITH {LEAD_CORR_CTES}
+SELECT Store, feature, min(abs(r)) AS min_abs_r FROM lead_corr
+GROUP BY Store, feature HAVING count(*) FILTER (WHERE abs(r) > 0.3) = 9"""
+
+CORRELATION_MATRIX_SQL = f"WITH {STORE_WEEKLY_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT Store, '{a}' AS col_a, '{b}' AS col_b, regr_count({b}, {a}) AS n, {_r(a, b)} AS r "
+    f"FROM store_weekly GROUP BY Store"
+    for i, a in enumerate(_ALL_COLS)
+    for b in _ALL_COLS[i + 1:]
+)
+
+
+def _histogram_sql(source: str, keys: str, value: str) -> str:
+    """Twenty equal-width bins per group of ``keys``; ``source`` has keys and value."""
+    return f"""
+hv AS (SELECT {keys}, {value} AS v FROM {source} WHERE {value} IS NOT NULL),
+hs0 AS (SELECT {keys}, min(v) AS lo0, max(v) AS hi0 FROM hv GROUP BY ALL),
+hstat AS (
+  SELECT {keys}, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+    CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM hs0
+),
+hstat2 AS (SELECT *, (hi - lo) / 20.0 AS w FROM hstat),
+hbin AS (
+  SELECT {', '.join('hv.' + k.strip() for k in keys.split(','))},
+    least(CAST(floor((hv.v - s.lo) / s.w) AS INTEGER) + 1, 20) AS bin
+  FROM hv JOIN hstat2 s USING ({keys})
+),
+hcount AS (SELECT {keys}, bin, count(*) AS c FROM hbin GROUP BY ALL)
+SELECT {', '.join('s.' + k.strip() for k in keys.split(','))}, CAST(b.range AS INTEGER) AS bin,
+  s.lo + (b.range - 1) * s.w AS lower, s.lo + b.range * s.w AS upper, coalesce(c.c, 0) AS count
+FROM hstat2 s CROSS JOIN range(1, 21) b
+LEFT JOIN hcount c ON {' AND '.join(f'c.{k.strip()} = s.{k.strip()}' for k in keys.split(','))} AND c.bin = b.range"""
+
+
+SALES_HISTOGRAM_SQL = f"WITH {STORE_WEEKLY_CTES},{_histogram_sql('store_weekly', 'Store', 'Weekly_Sales')}"
+
+FEATURE_HISTOGRAMS_SQL = f"""WITH {STORE_WEEKLY_CTES},
+top AS (
+  SELECT Store FROM store_weekly GROUP BY Store ORDER BY sum(Weekly_Sales) DESC NULLS LAST, Store LIMIT 1
+),
+feat AS (""" + "\n  UNION ALL\n".join(
+    f"  SELECT s.Store, '{c}' AS feature, CAST(s.{c} AS DOUBLE) AS value FROM store_weekly s JOIN top USING (Store)"
+    for c in _SERIES_COLS
+) + f"\n),{_histogram_sql('feat', 'Store, feature', 'value')}"
+
+DENSE_HISTORY_CTES = PANEL_CTES + f""",
+leaves AS (SELECT DISTINCT key_Store_Dept FROM panel),
+dates AS (SELECT DISTINCT Date FROM panel),
+cells AS (SELECT key_Store_Dept, Date, avg(Weekly_Sales) AS v FROM panel GROUP BY ALL),
+dense AS (
+  SELECT l.key_Store_Dept, d.Date, coalesce(c.v, 0.0) AS Weekly_Sales
+  FROM leaves l CROSS JOIN dates d
+  LEFT JOIN cells c ON c.key_Store_Dept = l.key_Store_Dept AND c.Date = d.Date
+  WHERE d.Date <= {ORIGIN}
+)"""
+
+LEAF_SALES_QUANTILES_SQL = f"""
+WITH {DENSE_HISTORY_CTES}
+SELECT key_Store_Dept, count(*) AS n, avg(Weekly_Sales) AS mean,
+  quantile_cont(Weekly_Sales, 0.2) AS p_20, quantile_cont(Weekly_Sales, 0.8) AS p_80
+FROM dense GROUP BY key_Store_Dept"""
+
+ACF_SQL = f"""
+WITH {SERIES_CTES},
+s AS (
+  SELECT unique_id, ds, y - avg(y) OVER (PARTITION BY unique_id) AS c,
+    count(*) OVER (PARTITION BY unique_id) AS n
+  FROM series WHERE y IS NOT NULL
+),
+prods AS (
+  SELECT s.unique_id, s.n, k.range AS lag,
+    s.c * lag(s.c, CAST(k.range AS INTEGER)) OVER (PARTITION BY s.unique_id, k.range ORDER BY s.ds) AS p
+  FROM s, range(0, 31) k
+),
+sums AS (SELECT unique_id, n, lag, sum(p) AS sp FROM prods GROUP BY ALL),
+a AS (
+  SELECT x.unique_id, x.n, x.lag, x.sp / nullif(z.sp, 0) AS acf
+  FROM sums x JOIN sums z ON z.unique_id = x.unique_id AND z.lag = 0
+  WHERE x.lag < x.n
+)
+SELECT unique_id, CAST(lag AS INTEGER) AS lag, acf,
+  CASE WHEN acf IS NULL THEN NULL WHEN lag = 0 THEN 0.0
+       ELSE 1.96 * sqrt((1 + 2 * coalesce(sum(CASE WHEN lag > 0 THEN acf * acf ELSE 0 END)
+         OVER (PARTITION BY unique_id ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n) END
+    AS band
+FROM a"""
+
+SEASONAL_DECOMPOSE_SQL = f"""
+WITH {STORE_WEEKLY_CTES},
+h AS (SELECT Store, Date, Weekly_Sales FROM store_weekly WHERE Date <= {ORIGIN}),
+ok AS (SELECT Store FROM h GROUP BY Store HAVING count(*) >= 104 AND count(Weekly_Sales) = count(*)),
+r AS (
+  SELECT h.Store, h.Date, h.Weekly_Sales,
+    (sum(Weekly_Sales) OVER (PARTITION BY h.Store ORDER BY Date ROWS BETWEEN 25 PRECEDING AND 25 FOLLOWING)
+     + 0.5 * (lag(Weekly_Sales, 26) OVER w + lead(Weekly_Sales, 26) OVER w)) / 52.0 AS trend,
+    (row_number() OVER w - 1) % 52 AS phase
+  FROM h JOIN ok USING (Store) WINDOW w AS (PARTITION BY h.Store ORDER BY Date)
+),
+pm AS (SELECT Store, phase, avg(Weekly_Sales - trend) AS pm FROM r GROUP BY ALL),
+pc AS (SELECT Store, phase, pm - avg(pm) OVER (PARTITION BY Store) AS seasonal FROM pm)
+SELECT r.Store, r.Date, r.Weekly_Sales, r.trend, pc.seasonal, r.Weekly_Sales - r.trend - pc.seasonal AS resid
+FROM r JOIN pc USING (Store, phase)"""
+
+EXPLORE_SERIES_SQL = f"""
+WITH {PANEL_CTES},
+t AS (SELECT Date, sum(Weekly_Sales) AS Weekly_Sales FROM panel GROUP BY Date),
+z AS (SELECT Date, Weekly_Sales, (Weekly_Sales - avg(Weekly_Sales) OVER ()) / nullif(stddev_pop(Weekly_Sales) OVER (), 0) AS z FROM t)
+SELECT * FROM z WHERE abs(z) > 2"""

@@ -67,3 +67,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = f"{work_root(spark)}/checkpoints"
     sc.setCheckpointDir(path)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers.
+
+    Operators that run pandas UDFs call this once per application: the package
+    is zipped on the driver and added with ``addPyFile``, as ``--py-files``
+    would do at submit time.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="weekcast-lib-")
+    zpath = os.path.join(folder, "weekcast.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(app)
