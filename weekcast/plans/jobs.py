@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import diagnostics as dg
-from ..operators import hierarchy, metrics, panel, reconcile
+from ..operators import fallback, features, hierarchy, metrics, panel, reconcile, smoothing, tuning
 from ..sources import sinks
 from ..sources.tables import read_forecast_runs, read_inputs, read_table
 from ..spec import DEFAULT_SPEC
@@ -331,3 +331,105 @@ def explore_series(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in reports.items():
         sinks.write_table(df, f"explore_{name}")
     return explore.total_outliers(p, 2.0)
+
+
+# ---------------------------------------------------------------- features and folds
+
+
+def load_lags(spark: SparkSession, data_dir: str, origin=BACKTEST) -> DataFrame:
+    return features.horizon_lags(load_store_weekly(spark, data_dir), origin, H, 8)
+
+
+def horizon_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_lags(spark, data_dir)
+
+
+def select_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.select_lag_features(load_lags(spark, data_dir), 0.3, 0.9)
+
+
+def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.constant_features(load_store_weekly(spark, data_dir), BACKTEST)
+
+
+def scale_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.scale_train_test(load_lags(spark, data_dir))
+
+
+def supervised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The horizon-1 supervised frame of every store, with the seasonal part of the target week."""
+    sw = sinks.write_and_read(load_store_weekly(spark, data_dir), "store_weekly")
+    seasonal = dg.seasonal_decompose(sw, BACKTEST, 52)
+    return features.supervised_frame(sw, BACKTEST, 1, seasonal=seasonal)
+
+
+def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.series_lengths(load_store_weekly(spark, data_dir), BACKTEST)
+
+
+def cv_folds_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.cv_folds_gap(_lengths(spark, data_dir), H, 5)
+
+
+def cv_folds_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.cv_folds_block(_lengths(spark, data_dir), H, 5)
+
+
+def cv_folds_expanding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuning.cv_folds_expanding(_lengths(spark, data_dir), H, 1.2)
+
+
+def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = panel.horizon_calendar(load_store_weekly(spark, data_dir), BACKTEST, H)
+    return tuning.search_candidates(work, ("EN", "RF", "LGBM", "XGB"), 50, 42)
+
+
+def forecast_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fallback.forecast_fallback(load_panel(spark, data_dir), BACKTEST, H)
+
+
+# ---------------------------------------------------------------- total smoothing
+
+
+def _total_arrays(spark: SparkSession, data_dir: str, origin):
+    total = panel.total_weekly(load_panel(spark, data_dir)).withColumn("series", F.lit("Total"))
+    return total, smoothing.series_arrays(total, "series", "Date", "Weekly_Sales", origin)
+
+
+def smoothing_recursion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-weight smoothing (alpha 0.3, gamma 0.1) of the total from the backtest origin."""
+    _total, arrays = _total_arrays(spark, data_dir, BACKTEST)
+    out = smoothing.smooth(arrays, 0.3, 0.1, H, 52)
+    return out.select(F.posexplode("forecasts").alias("i", "Predictions"), "sse").select(
+        (F.col("i") + 1).cast("int").alias("Horizon"),
+        F.date_add(F.lit(BACKTEST), (F.col("i") + 1) * 7).alias("Date"),
+        "Predictions",
+        "sse",
+    )
+
+
+def forecast_total_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid-tuned seasonal smoothing of the total at the backtest and future origins, written."""
+    total = panel.total_weekly(load_panel(spark, data_dir)).withColumn("series", F.lit("Total"))
+    parts = []
+    for origin in (BACKTEST, FUTURE):
+        arrays = smoothing.series_arrays(total, "series", "Date", "Weekly_Sales", origin)
+        fit = smoothing.fit_smoothing(arrays, "series", H, 52, 0.05)
+        parts.append(
+            fit.select(F.lit(origin).alias("Round_Date"), F.posexplode("forecasts").alias("i", "Predictions"))
+        )
+    fc = parts[0].unionByName(parts[1]).select(
+        "Round_Date",
+        (F.col("i") + 1).cast("int").alias("Horizon"),
+        F.date_add("Round_Date", (F.col("i") + 1) * 7).alias("Date"),
+        "Predictions",
+    )
+    actual = total.select("Date", F.col("Weekly_Sales").alias("actual"))
+    out = fc.join(actual, "Date", "left").select(
+        "Round_Date",
+        "Horizon",
+        "Date",
+        F.when(F.col("Round_Date") == F.lit(BACKTEST), F.col("actual")).alias("Weekly_Sales"),
+        "Predictions",
+    )
+    return sinks.write_and_read(out, "total_forecasts")
