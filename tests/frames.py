@@ -25,8 +25,10 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             s = pd.to_datetime(s, utc=True).dt.tz_localize(None)
         elif s.dtype == object and s.dropna().map(lambda v: hasattr(v, "isoformat")).all() and s.notna().any():
             s = pd.to_datetime(s, utc=True).dt.tz_localize(None)
-        elif s.dtype == object and s.dropna().map(lambda v: isinstance(v, (list, np.ndarray, dict))).any():
-            s = s.map(lambda v: repr(sorted(v.items())) if isinstance(v, dict) else repr(list(v)) if v is not None else None)
+        elif s.dtype == object and s.dropna().map(lambda v: isinstance(v, dict)).any():
+            s = s.map(lambda v: repr(sorted(v.items())) if v is not None else None)
+        elif s.dtype == object and s.dropna().map(lambda v: isinstance(v, (list, tuple, np.ndarray))).any():
+            s = s.map(lambda v: tuple(np.nan if x is None else x for x in v) if v is not None else None)
         elif pd.api.types.is_bool_dtype(s) or (s.dtype == object and s.dropna().map(lambda v: isinstance(v, bool)).all() and s.notna().any()):
             s = s.astype("float64")
         elif pd.api.types.is_numeric_dtype(s):
@@ -43,6 +45,9 @@ def _sorted(df: pd.DataFrame, keys) -> pd.DataFrame:
         if pd.api.types.is_float_dtype(tmp[k]):
             tmp["__" + k] = tmp[k].round(4)
             sort_cols.append("__" + k)
+        elif tmp[k].map(lambda v: isinstance(v, tuple)).any():
+            tmp["__" + k] = tmp[k].map(lambda v: repr([round(float(x), 4) for x in v]) if isinstance(v, tuple) else "")
+            sort_cols.append("__" + k)
         else:
             tmp["__" + k] = tmp[k].astype(str)
             sort_cols.append("__" + k)
@@ -63,6 +68,17 @@ def assert_matches_sql(result, sql: str, data_dir: str, keys=None, rtol=1e-6, at
     got, exp = _sorted(got, keys), _sorted(exp, keys)
     for c in got.columns:
         g, e = got[c], exp[c]
+        if g.map(lambda v: isinstance(v, tuple)).any() or e.map(lambda v: isinstance(v, tuple)).any():
+            for i, (a, b) in enumerate(zip(g, e)):
+                if a is None or b is None:
+                    assert a is None and b is None, f"column {c} row {i}: {a} vs {b}"
+                    continue
+                a = np.asarray(a, dtype="float64")
+                b = np.asarray(b, dtype="float64")
+                assert a.shape == b.shape and np.isclose(a, b, rtol=rtol, atol=atol, equal_nan=True).all(), (
+                    f"column {c} row {i}"
+                )
+            continue
         if pd.api.types.is_float_dtype(g) or pd.api.types.is_float_dtype(e):
             g = g.astype("float64").to_numpy()
             e = e.astype("float64").to_numpy()

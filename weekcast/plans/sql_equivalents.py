@@ -613,3 +613,100 @@ WITH {PANEL_CTES},
 t AS (SELECT Date, sum(Weekly_Sales) AS Weekly_Sales FROM panel GROUP BY Date),
 z AS (SELECT Date, Weekly_Sales, (Weekly_Sales - avg(Weekly_Sales) OVER ()) / nullif(stddev_pop(Weekly_Sales) OVER (), 0) AS z FROM t)
 SELECT * FROM z WHERE abs(z) > 2"""
+
+# ---------------------------------------------------------------- features and folds
+
+LENGTHS_CTES = STORE_WEEKLY_CTES + f""",
+lengths AS (SELECT Store, count(*) AS n FROM store_weekly WHERE Date <= {ORIGIN} GROUP BY Store),
+lh AS (SELECT l.Store, l.n, CAST(h.range AS INTEGER) AS horizon FROM lengths l, range(1, 9) h)"""
+
+CV_FOLDS_GAP_SQL = f"""
+WITH {LENGTHS_CTES}
+SELECT Store, horizon, CAST(k.range AS INTEGER) AS fold, CAST(n - 5 + k.range - horizon AS INTEGER) AS train_end,
+  CAST(n - 5 + k.range AS INTEGER) AS test_start, CAST(n - 5 + k.range AS INTEGER) AS test_end
+FROM lh, range(0, 5) k WHERE n - 5 + k.range - horizon >= 0"""
+
+CV_FOLDS_BLOCK_SQL = f"""
+WITH {LENGTHS_CTES}
+SELECT Store, horizon, CAST(k.range AS INTEGER) AS fold, CAST(n - (5 - k.range) * horizon - 1 AS INTEGER) AS train_end,
+  CAST(n - (5 - k.range) * horizon AS INTEGER) AS test_start,
+  CAST(n - (5 - k.range) * horizon + horizon - 1 AS INTEGER) AS test_end
+FROM lh, range(0, 5) k WHERE n - (5 - k.range) * horizon >= 1"""
+
+CV_FOLDS_EXPANDING_SQL = f"""
+WITH {LENGTHS_CTES},
+e AS (
+  SELECT Store, horizon, n, CAST(k.range AS INTEGER) AS fold,
+    CAST(floor(n / 1.2) AS INTEGER) + k.range * horizon AS e
+  FROM lh, range(0, 1000) k
+)
+SELECT Store, horizon, fold, CAST(e - 1 AS INTEGER) AS train_end, CAST(e + horizon - 1 AS INTEGER) AS test_start,
+  CAST(e + horizon - 1 AS INTEGER) AS test_end
+FROM e WHERE e < n AND e + horizon - 1 < n"""
+
+CONSTANT_FEATURES_SQL = f"WITH {STORE_WEEKLY_CTES},\nlong AS (" + "\n  UNION ALL\n".join(
+    f"  SELECT Store, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM store_weekly WHERE Date <= {ORIGIN}"
+    for c in _ALL_COLS
+) + """
+)
+SELECT Store, feature, min(value) AS value FROM long WHERE value IS NOT NULL
+GROUP BY Store, feature HAVING count(DISTINCT value) = 1"""
+
+_LAG_ITEMS = [f"{c}" if k == 0 else f"lag({c}, {k}) OVER w" for c in _SERIES_COLS for k in range(8)]
+
+HORIZON_LAGS_CTES = STORE_WEEKLY_CTES + f""",
+lagged AS (
+  SELECT Store, Date, row_number() OVER w - 1 AS t,
+    [{', '.join(f'CAST(lag(Weekly_Sales, {h}) OVER wr AS DOUBLE)' for h in range(1, 9))}] AS labels,
+    [{', '.join(f'CAST({x} AS DOUBLE)' for x in _LAG_ITEMS)}] AS features
+  FROM store_weekly WHERE Date <= {ORIGIN}
+  WINDOW w AS (PARTITION BY Store ORDER BY Date), wr AS (PARTITION BY Store ORDER BY Date DESC)
+),
+hl AS (
+  SELECT Store, CAST(h.range AS INTEGER) AS horizon, Date, labels[h.range] AS label, features
+  FROM lagged, range(1, 9) h WHERE t >= 7
+)"""
+
+HORIZON_LAGS_SQL = f"WITH {HORIZON_LAGS_CTES}\nSELECT * FROM hl"
+
+SELECT_LAG_FEATURES_SQL = f"""
+WITH {HORIZON_LAGS_CTES},
+long AS (
+  SELECT Store, horizon, label, p.range AS pos, features[p.range + 1] AS x FROM hl, range(0, 88) p
+),
+r AS (SELECT Store, horizon, pos, {_r('x', 'label')} AS r FROM long GROUP BY ALL)
+SELECT Store, horizon,
+  [{', '.join(f"'{c}'" for c in _SERIES_COLS)}][CAST(floor(pos / 8) AS INTEGER) + 1] AS feature,
+  CAST(pos % 8 AS INTEGER) AS lag, r
+FROM r WHERE abs(r) > 0.3 AND abs(r) < 0.9"""
+
+FORECAST_FALLBACK_SQL = f"""
+WITH {PANEL_CTES},
+leaves AS (SELECT DISTINCT key_Store_Dept FROM panel),
+h AS (SELECT * FROM panel WHERE Date <= {ORIGIN} AND Weekly_Sales IS NOT NULL),
+d AS (
+  SELECT key_Store_Dept, Date, count(*) AS c, sum(Weekly_Sales) AS s, avg(Weekly_Sales) AS v,
+    row_number() OVER (PARTITION BY key_Store_Dept ORDER BY Date DESC) AS rn
+  FROM h GROUP BY key_Store_Dept, Date
+),
+st AS (
+  SELECT key_Store_Dept, sum(c) AS n_rows, sum(s) / sum(c) AS mean_all,
+    avg(v) FILTER (WHERE rn <= 3) AS mean_last3, arg_max(v, Date) AS last_value,
+    min(Date) AS first_date, max(Date) AS last_date
+  FROM d GROUP BY key_Store_Dept
+),
+r AS (
+  SELECT l.key_Store_Dept, st.*,
+    CASE WHEN st.n_rows IS NULL THEN 'empty'
+         WHEN floor(datediff('day', st.last_date, {ORIGIN}) / 7) > 8 THEN 'stale'
+         WHEN st.n_rows < 8 THEN 'short'
+         WHEN st.n_rows < 5 THEN 'few'
+         WHEN floor(datediff('day', st.first_date, st.last_date) / 7) + 1 > st.n_rows + 4 THEN 'gappy'
+         ELSE 'model' END AS reason
+  FROM leaves l LEFT JOIN st USING (key_Store_Dept)
+)
+SELECT key_Store_Dept, reason,
+  CASE WHEN reason IN ('empty', 'stale') THEN 0.0 WHEN reason = 'short' THEN mean_all
+       WHEN reason = 'few' THEN mean_last3 WHEN reason = 'gappy' THEN last_value END AS forecast,
+  coalesce(n_rows, 0) AS n_rows
+FROM r"""
