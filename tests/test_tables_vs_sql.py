@@ -11,6 +11,8 @@ from .frames import assert_matches_sql
 
 CASES = [
     ("build_panel", q.BUILD_PANEL_SQL, None),
+    ("sales_upsert", q.SALES_UPSERT_SQL, ["Store", "Dept", "Date"]),
+    ("stream_store_weekly", q.STREAM_STORE_WEEKLY_SQL, ["Store", "Date"]),
     ("rejected_sales_rows", q.REJECTED_SALES_ROWS_SQL, None),
     ("densify_panel", q.DENSIFY_PANEL_SQL, ["key_Store_Dept", "Date"]),
     ("store_weekly", q.STORE_WEEKLY_SQL, ["Store", "Date"]),

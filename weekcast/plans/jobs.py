@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ..operators import diagnostics as dg
 from ..operators import fallback, features, hierarchy, metrics, panel, reconcile, smoothing, tuning
-from ..sources import sinks
+from ..session import stable_folder
+from ..sources import sinks, versioned
+from ..streaming import store_weekly as store_weekly_stream
 from ..sources.tables import read_forecast_runs, read_inputs, read_table
 from ..spec import DEFAULT_SPEC
 from . import explore
@@ -433,3 +435,21 @@ def forecast_total_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
         "Predictions",
     )
     return sinks.write_and_read(out, "total_forecasts")
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the sales deliveries into the persistent current-state table of department-weeks."""
+    latest = panel.latest_sales_versions(read_table(spark, data_dir, "dept_sales"))
+    path = stable_folder(spark, "sales_current", data_dir)
+    return versioned.merge_latest(latest, path, ["Store", "Dept", "Date"], "loaded_at")
+
+
+def stream_store_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-week totals from the sales feed read as a stream, checkpointed under the work root."""
+    base = stable_folder(spark, "stream_store_weekly", data_dir)
+    return store_weekly_stream.run_store_weekly_stream(
+        spark, data_dir, f"{base}/checkpoint", f"{base}/totals", file_pattern="dept_sales*.parquet"
+    )

@@ -213,19 +213,19 @@ SELECT Store, Dept, Date, Weekly_Sales, IsHoliday, loaded_at,
 FROM sales_parsed WHERE week IS NULL OR isodow(week) <> 5"""
 
 SALES_UPSERT_SQL = f"""
-WITH {PANEL_CTES}
-SELECT Store, Dept, Date, arg_max(Weekly_Sales, loaded_at) AS Weekly_Sales,
-  arg_max(IsHoliday, loaded_at) AS IsHoliday, max(loaded_at) AS loaded_at
-FROM valid_sales GROUP BY Store, Dept, Date"""
+WITH {PANEL_CTES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Store, Dept, Date ORDER BY loaded_at DESC) AS rn FROM valid_sales
+)
+SELECT Store, Dept, Date, Weekly_Sales, IsHoliday, loaded_at FROM ranked WHERE rn = 1"""
 
 STREAM_STORE_WEEKLY_SQL = f"""
 WITH {PANEL_CTES},
-latest AS (
-  SELECT Store, Dept, Date, arg_max(Weekly_Sales, loaded_at) AS Weekly_Sales, max(loaded_at) AS loaded_at
-  FROM valid_sales GROUP BY Store, Dept, Date
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Store, Dept, Date ORDER BY loaded_at DESC) AS rn FROM valid_sales
 )
 SELECT Store, Date, sum(Weekly_Sales) AS Weekly_Sales, count(*) AS n_depts, max(loaded_at) AS last_loaded_at
-FROM latest GROUP BY Store, Date"""
+FROM ranked WHERE rn = 1 GROUP BY Store, Date"""
 
 DENSIFY_PANEL_SQL = f"""
 WITH {PANEL_CTES},
