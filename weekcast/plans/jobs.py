@@ -7,11 +7,13 @@ under the shared work root first and return what was written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import diagnostics as dg
-from ..operators import fallback, features, hierarchy, metrics, panel, reconcile, smoothing, tuning
+from ..operators import direct, fallback, features, global_model, hierarchy, metrics, panel, reconcile, smoothing, tuning
 from ..session import stable_folder
 from ..sources import sinks, versioned
 from ..streaming import store_weekly as store_weekly_stream
@@ -453,3 +455,133 @@ def stream_store_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_weekly_stream.run_store_weekly_stream(
         spark, data_dir, f"{base}/checkpoint", f"{base}/totals", file_pattern="dept_sales*.parquet"
     )
+
+
+# ---------------------------------------------------------------- store-level direct forecasts
+
+LEARNER_NAMES = {"LGBM": "LGBM", "EN": "EN", "RF": "RF", "XGB": "XGB"}
+
+
+def _direct_inputs(spark: SparkSession, data_dir: str, origin):
+    sw = sinks.write_and_read(load_store_weekly(spark, data_dir), "store_weekly")
+    lags = sinks.write_and_read(features.horizon_lags(sw, origin, H, 8), "horizon_lags")
+    positions = features.selected_positions(features.select_lag_features(lags, 0.3, 0.9))
+    return sw, lags, positions
+
+
+def run_direct_search(spark: SparkSession, data_dir: str, learner: str, n_candidates: int = 50) -> DataFrame:
+    """Tune, refit and forecast every store and horizon at the backtest origin with one learner.
+
+    Saves the winning parameters and the fitted models per (model, Store,
+    Horizon) in persistent tables, and writes the backtest forecasts.
+    """
+    sw, lags, positions = _direct_inputs(spark, data_dir, BACKTEST)
+    cands = tuning.draw_candidates(learner, n_candidates, DEFAULT_SPEC.seed)
+    fitted = sinks.write_and_read(direct.tune_direct(lags, positions, learner, cands, DEFAULT_SPEC.seed, 5), f"fit_{learner}")
+    stamp = F.current_timestamp()
+    saved = fitted.select(F.lit(learner).alias("model"), "Store", "Horizon", "params", stamp.alias("saved_at"))
+    versioned.merge_latest(saved, stable_folder(spark, f"best_params/{learner}", data_dir),
+                           ["model", "Store", "Horizon"], "saved_at")
+    models = fitted.select(F.lit(learner).alias("model"), "Store", "Horizon", "model_json", stamp.alias("saved_at"))
+    versioned.merge_latest(models, stable_folder(spark, f"models/{learner}", data_dir),
+                           ["model", "Store", "Horizon"], "saved_at")
+    out = direct.attach_actuals(fitted, sw, learner, BACKTEST)
+    return sinks.write_and_read(out, f"store_forecasts_{learner}")
+
+
+def load_saved_params(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:
+    path = stable_folder(spark, f"best_params/{learner}", data_dir)
+    done = versioned.versions(spark, path)
+    if not done:
+        run_direct_search(spark, data_dir, learner, SEARCH_BUDGET[learner])
+        done = versioned.versions(spark, path)
+    return versioned.read_version(spark, path, done[-1])
+
+
+# Candidates searched per (store, horizon).  The elastic net searches the full
+# 50; the tree learners search a smaller seeded draw from the same grids,
+# because each of their candidates costs up to 900 trees on every fold.
+SEARCH_BUDGET = {"EN": 50, "LGBM": 3, "RF": 3, "XGB": 2}
+
+
+def tune_store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees (the default learner), tuned per store and horizon."""
+    return run_direct_search(spark, data_dir, "LGBM", SEARCH_BUDGET["LGBM"])
+
+
+def forecast_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_direct_search(spark, data_dir, "EN", SEARCH_BUDGET["EN"])
+
+
+def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_direct_search(spark, data_dir, "RF", SEARCH_BUDGET["RF"])
+
+
+def forecast_sampled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_direct_search(spark, data_dir, "XGB", SEARCH_BUDGET["XGB"])
+
+
+def refit_store_future(spark: SparkSession, data_dir: str, learner: str = "LGBM") -> DataFrame:
+    """Refit each store-horizon model with its saved parameters at the future origin and forecast."""
+    saved = load_saved_params(spark, data_dir, learner)
+    sw, lags, positions = _direct_inputs(spark, data_dir, FUTURE)
+    fitted = direct.refit_direct(lags, positions, saved, learner, DEFAULT_SPEC.seed)
+    out = fitted.select(
+        F.lit(learner).alias("model"),
+        F.lit(FUTURE).alias("Round_Date"),
+        "Horizon",
+        "Date",
+        "Store",
+        F.lit(None).cast("double").alias("Weekly_Sales"),
+        "Predictions",
+    )
+    return sinks.write_and_read(out, f"store_future_{learner}")
+
+
+# ---------------------------------------------------------------- leaf forecasts
+
+
+def _dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sinks.write_and_read(panel.densify_panel(load_panel(spark, data_dir)), "dense_panel")
+
+
+def _leaf_model_path(spark: SparkSession, data_dir: str) -> str:
+    return stable_folder(spark, "leaf_model", data_dir)
+
+
+def forecast_leaf_probabilistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled leaf model at the backtest origin: mean and 20-80 band per leaf and week, written."""
+    dense = _dense(spark, data_dir)
+    fit = global_model.fit_global_ar(dense, BACKTEST, 8)
+    path = f"{_leaf_model_path(spark, data_dir)}/{uuid.uuid4().hex}"
+    global_model.save_model(spark, fit, path)
+    versioned_pointer = spark.createDataFrame([(path,)], "path string")
+    versioned.merge_latest(
+        versioned_pointer.select(F.lit("leaf").alias("name"), "path", F.current_timestamp().alias("saved_at")),
+        f"{_leaf_model_path(spark, data_dir)}/current", ["name"], "saved_at",
+    )
+    sigma = spark.read.parquet(f"{path}/sigma")
+    paths = global_model.sample_paths(dense, BACKTEST, fit["intercept"], fit["coef"], sigma, H, 100, DEFAULT_SPEC.seed)
+    fc = global_model.summarize_paths(paths, BACKTEST)
+    actual = dense.select("key_Store_Dept", "Date", "Weekly_Sales")
+    out = fc.join(actual, ["key_Store_Dept", "Date"], "left").select(
+        "Date", "key_Store_Dept", "Predictions", "p_20", "p_80", "Weekly_Sales",
+        (1.0 - F.try_divide(F.abs(F.col("Weekly_Sales") - F.col("Predictions")), F.col("Weekly_Sales"))).alias("metric_Acc"),
+    )
+    return sinks.write_and_read(out, "leaf_forecasts")
+
+
+def forecast_leaf_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept leaf model applied at the future origin to all history, without retraining."""
+    pointer = f"{_leaf_model_path(spark, data_dir)}/current"
+    done = versioned.versions(spark, pointer)
+    if not done:
+        forecast_leaf_probabilistic(spark, data_dir)
+        done = versioned.versions(spark, pointer)
+    path = versioned.read_version(spark, pointer, done[-1]).first()["path"]
+    model = global_model.load_model(spark, path)
+    dense = _dense(spark, data_dir)
+    paths = global_model.sample_paths(dense, FUTURE, model["intercept"], model["coef"], model["resid"], H, 100,
+                                      DEFAULT_SPEC.seed)
+    out = global_model.summarize_paths(paths, FUTURE).select("Date", "key_Store_Dept", "Predictions", "p_20", "p_80")
+    return sinks.write_and_read(out, "leaf_future")
