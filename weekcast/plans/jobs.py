@@ -585,3 +585,10 @@ def forecast_leaf_future(spark: SparkSession, data_dir: str) -> DataFrame:
                                       DEFAULT_SPEC.seed)
     out = global_model.summarize_paths(paths, FUTURE).select("Date", "key_Store_Dept", "Predictions", "p_20", "p_80")
     return sinks.write_and_read(out, "leaf_future")
+
+
+def forecast_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job: total, store and leaf forecasts, reconciliation, scores and result files."""
+    from . import pipeline
+
+    return pipeline.forecast_hierarchy(spark, data_dir)
