@@ -32,16 +32,16 @@ def build_session(master: str | None = None, app_name: str = "weekcast", **conf)
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables, checkpoints and saved models.
+    """The shared folder for written tables, checkpoints and saved models, with its scheme.
 
-    ``spark.checkpoint.dir`` names it on a cluster; without it the session's
-    warehouse folder is used.
+    ``spark.checkpoint.dir`` names it.  Only a session whose executors run on this
+    machine may leave it unset and gets the warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/") + "/weekcast"
 
 
@@ -54,7 +54,8 @@ def stable_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     """A folder that persists across runs over the same input folder."""
     import hashlib
 
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{work_root(spark)}/state/{name}/{tag}"
 
 
