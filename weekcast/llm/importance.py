@@ -68,10 +68,11 @@ def fit(docs: DataFrame, labels: DataFrame, buckets: int = 10_000, sample: int =
     counted = (docs.select("doc_id", "text").join(good, "doc_id", "left").select("text", "good")
                .mapInPandas(count, "bucket long, raw long, target long")
                .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    ratio = np.zeros(buckets)
-    if counted["target"].sum() > 0:
-        shares = (counted[["raw", "target"]] + 1) / (counted[["raw", "target"]].sum() + buckets)
-        ratio[counted["bucket"]] = np.log(shares["target"] / shares["raw"])
+    ratio, total = np.zeros(buckets), counted[["raw", "target"]].sum()
+    seen = counted[counted["raw"] > 0]
+    # As many pseudo-counts as buckets, spread like the raw text, so that a small sample of good text has no bias.
+    expected = seen["target"] / seen["raw"] * total["raw"]
+    ratio[seen["bucket"]] = np.log((expected + buckets) / (total["target"] + buckets))
     return ratio
 
 
