@@ -77,12 +77,13 @@ def fit(docs: DataFrame, labels: DataFrame, buckets: int = 10_000, sample: int =
 
 
 def log_weight(text: Column, ratio: np.ndarray) -> Column:
-    """The log importance weight of a text; 0 for a null or empty one."""
+    """The log importance weight of a text per 100 n-grams, so that length has no say; 0 for a null or empty one."""
     @F.pandas_udf("double")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         to_buckets = Buckets(len(ratio))
         for texts in batches:
-            yield pd.Series([float(ratio[to_buckets(text)].sum()) for text in texts], dtype="float64")
+            yield pd.Series([100 * float(ratio[found].mean()) if len(found) else 0.0 for found in map(to_buckets, texts)],
+                            dtype="float64")
 
     return weigh(text)
 
@@ -93,12 +94,13 @@ def gumbel(key: Column, seed: int) -> Column:
     return -F.log(-F.log(share))
 
 
-def resample(docs: DataFrame, labels: DataFrame, carry: list[str], keep: int | None = None, seed: int = 17,
-             **model) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, carry: list[str], keep: int | None = None, tolerance: float = 8.0,
+             seed: int = 17, **model) -> DataFrame:
     """Weigh every document and mark the top ``keep`` after Gumbel noise: (doc, log_weight, kept).
 
-    Without ``keep``, as many are kept as are at least as likely under the good
-    model.  Documents that tie with the last one kept are kept too, so copies of
+    Without ``keep``, as many are kept as have a weight of at least minus
+    ``tolerance``: good text that is rarer among the labelled documents than in
+    the corpus lies a little below 0, and poor text far below.  Documents that tie with the last one kept are kept too, so copies of
     a row share its fate.  Without labels every weight is 0 and all are kept.
     """
     ship_library(docs.sparkSession)
@@ -108,7 +110,7 @@ def resample(docs: DataFrame, labels: DataFrame, carry: list[str], keep: int | N
     perturbed = weighed.withColumn("rank_key", F.col("log_weight") + gumbel(F.col("doc_id"), seed))
     keys = materialize(perturbed.select("log_weight", "rank_key"), "weights")
     if keep is None:
-        keep = keys.where("log_weight >= 0").count()
+        keep = keys.where(F.col("log_weight") >= -tolerance).count()
     ranked = running_total(keys.select("rank_key", F.lit(1).alias("one")), [F.desc("rank_key")], "one", "ahead")
     last = ranked.where(F.col("ahead") < keep).agg(F.min("rank_key")).first()[0]
     return perturbed.select("doc", "log_weight", (F.col("rank_key") >= F.lit(np.inf if last is None else last)).alias("kept"))
