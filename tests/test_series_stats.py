@@ -7,7 +7,8 @@ import datetime as dt
 import numpy as np
 
 from weekcast.operators import diagnostics as dg
-from weekcast.operators import learners, smoothing, tuning
+from weekcast.operators import features, learners, smoothing, tuning
+from weekcast.sources import versioned
 
 
 def _series(spark, values, uid="s"):
@@ -80,14 +81,35 @@ def test_elastic_net_without_l1_is_ridge():
     assert np.allclose(w, ridge, atol=1e-6) and np.isclose(b0, y.mean() - X.mean(0) @ ridge, atol=1e-6)
 
 
-def test_boosting_beats_the_mean_on_a_planted_signal():
-    rng = np.random.default_rng(2)
-    X = rng.normal(size=(150, 2))
-    y = np.where(X[:, 0] > 0, 10.0, -10.0) + rng.normal(size=150)
-    edges = learners.bin_edges(X[:120], 31)
-    pred = learners.boost(learners.apply_bins(X[:120], edges), y[:120], learners.apply_bins(X[120:], edges),
-                          100, 0.1, 3, 32)[0]
-    assert np.mean((pred - y[120:]) ** 2) < 0.2 * np.var(y[120:])
+def test_unit_root_statistic_does_not_depend_on_the_unit():
+    rng = np.random.default_rng(8)
+    y = 50 + np.convolve(rng.normal(size=160), np.ones(4), "valid")
+    lag, stat, p = dg.adf_statistic(y)
+    assert dg.adf_statistic(y * 1e7)[0] == lag
+    assert np.allclose(dg.adf_statistic(y * 1e7)[1:], (stat, p))
+
+
+def test_constant_series_has_no_autocorrelation(spark):
+    rows = spark.createDataFrame([("a", n, 0.1) for n in range(15)], "unique_id string, ds int, y double")
+    assert {r["acf"] for r in dg.acf(rows, 3).collect()} == {None}
+
+
+def test_scaling_keeps_rows_of_series_without_labels(spark):
+    rows = [(1, 1, 1, 2.0, [1.0]), (1, 1, 2, 4.0, [3.0]), (2, 1, 1, None, [5.0])]
+    lags = spark.createDataFrame(rows, "Store int, horizon int, Date int, label double, features array<double>")
+    scaled = {(r["Store"], r["Date"]): (r["label_z"], r["features_z"]) for r in features.scale_train_test(lags).collect()}
+    assert scaled == {(1, 1): (-1.0, [-1.0]), (1, 2): (1.0, [1.0]), (2, 1): (None, [5.0])}
+
+
+def test_merge_goes_on_after_a_stopped_write(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "k int, v string, at int")
+    path = f"file://{tmp_path}/table"
+    versioned.merge_latest(rows, path, ["k"], "at")
+    (tmp_path / "table" / "version=2").mkdir()
+    newer = spark.createDataFrame([(2, "c", 2)], "k int, v string, at int")
+    merged = versioned.merge_latest(newer, path, ["k"], "at")
+    assert {(r["k"], r["v"]) for r in merged.collect()} == {(1, "a"), (2, "c")}
+    assert versioned.versions(spark, path) == [1, 3]
 
 
 def test_search_draws_are_seeded_and_distinct():

@@ -244,7 +244,9 @@ def approx_quantiles(values: DataFrame, key: str, value: str, accuracy: int = 10
 def acf(series: DataFrame, max_lag: int = 30, key="unique_id", order="ds", y="y") -> DataFrame:
     """Autocorrelation at lags 0..max_lag about one series mean, with its 95% band."""
     s = series.filter(F.col(y).isNotNull())
-    c = F.col(y) - F.avg(y).over(Window.partitionBy(key))
+    whole = Window.partitionBy(key)
+    # The mean of equal values is rounded, so a constant series is told by its range.
+    c = F.when(F.min(y).over(whole) < F.max(y).over(whole), F.col(y) - F.avg(y).over(whole))
     centred = s.select(key, order, c.alias("c"))
     w = _w(key, order)
     prods = centred.select(
@@ -364,6 +366,8 @@ def adf_statistic(y: np.ndarray, min_n: int = 10):
     n = len(y)
     if n < min_n or np.all(y == y[0]):
         return None, None, None
+    # The t-ratio does not depend on level and unit, but the fit is exact only for values of a common size.
+    y = (y - y.mean()) / y.std()
     max_lag = min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n // 2 - 2)
     max_lag = max(max_lag, 0)
     dy = np.diff(y)

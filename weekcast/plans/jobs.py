@@ -459,9 +459,6 @@ def stream_store_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- store-level direct forecasts
 
-LEARNER_NAMES = {"LGBM": "LGBM", "EN": "EN", "RF": "RF", "XGB": "XGB"}
-
-
 def _direct_inputs(spark: SparkSession, data_dir: str, origin):
     sw = sinks.write_and_read(load_store_weekly(spark, data_dir), "store_weekly")
     lags = sinks.write_and_read(features.horizon_lags(sw, origin, H, 8), "horizon_lags")
@@ -477,7 +474,8 @@ def run_direct_search(spark: SparkSession, data_dir: str, learner: str, n_candid
     """
     sw, lags, positions = _direct_inputs(spark, data_dir, BACKTEST)
     cands = tuning.draw_candidates(learner, n_candidates, DEFAULT_SPEC.seed)
-    fitted = sinks.write_and_read(direct.tune_direct(lags, positions, learner, cands, DEFAULT_SPEC.seed, 5), f"fit_{learner}")
+    fitted = direct.tune_direct(lags, positions, learner, cands, DEFAULT_SPEC.seed, 5)
+    fitted = sinks.write_and_read(direct.complete_stores(fitted, sw, BACKTEST, H), f"fit_{learner}")
     stamp = F.current_timestamp()
     saved = fitted.select(F.lit(learner).alias("model"), "Store", "Horizon", "params", stamp.alias("saved_at"))
     versioned.merge_latest(saved, stable_folder(spark, f"best_params/{learner}", data_dir),
@@ -493,39 +491,21 @@ def load_saved_params(spark: SparkSession, data_dir: str, learner: str) -> DataF
     path = stable_folder(spark, f"best_params/{learner}", data_dir)
     done = versioned.versions(spark, path)
     if not done:
-        run_direct_search(spark, data_dir, learner, SEARCH_BUDGET[learner])
+        run_direct_search(spark, data_dir, learner)
         done = versioned.versions(spark, path)
     return versioned.read_version(spark, path, done[-1])
 
 
-# Candidates searched per (store, horizon).  The elastic net searches the full
-# 50; the tree learners search a smaller seeded draw from the same grids,
-# because each of their candidates costs up to 900 trees on every fold.
-SEARCH_BUDGET = {"EN": 50, "LGBM": 3, "RF": 3, "XGB": 2}
-
-
-def tune_store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees (the default learner), tuned per store and horizon."""
-    return run_direct_search(spark, data_dir, "LGBM", SEARCH_BUDGET["LGBM"])
-
-
 def forecast_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_direct_search(spark, data_dir, "EN", SEARCH_BUDGET["EN"])
-
-
-def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_direct_search(spark, data_dir, "RF", SEARCH_BUDGET["RF"])
-
-
-def forecast_sampled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_direct_search(spark, data_dir, "XGB", SEARCH_BUDGET["XGB"])
+    """Elastic net per store and horizon, tuned over 50 candidates and five folds."""
+    return run_direct_search(spark, data_dir, "EN")
 
 
-def refit_store_future(spark: SparkSession, data_dir: str, learner: str = "LGBM") -> DataFrame:
+def refit_store_future(spark: SparkSession, data_dir: str, learner: str = "EN") -> DataFrame:
     """Refit each store-horizon model with its saved parameters at the future origin and forecast."""
     saved = load_saved_params(spark, data_dir, learner)
     sw, lags, positions = _direct_inputs(spark, data_dir, FUTURE)
-    fitted = direct.refit_direct(lags, positions, saved, learner, DEFAULT_SPEC.seed)
+    fitted = direct.complete_stores(direct.refit_direct(lags, positions, saved, learner, DEFAULT_SPEC.seed), sw, FUTURE, H)
     out = fitted.select(
         F.lit(learner).alias("model"),
         F.lit(FUTURE).alias("Round_Date"),

@@ -14,7 +14,6 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..operators.panel import valid_sales
 from ..session import ship_library
 from ..sources.tables import SALES_SCHEMA
+from ..sources.versioned import subfolders
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -75,23 +75,21 @@ def _update_store_week(key, batches: Iterator[pd.DataFrame], state: GroupState)
 
 def read_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """The current store-week totals: per key, the row of the latest committed micro-batch."""
-    rows = spark.read.parquet(table_path)
+    done = [f"{table_path}/{name}" for name, finished in subfolders(spark, table_path, "batch=").items() if finished]
+    rows = spark.read.option("basePath", table_path).parquet(*done)
     latest = rows.groupBy("Store", "Date").agg(
-        F.max_by(F.struct("Weekly_Sales", "n_depts", "last_loaded_at"), "batch").alias("r")
+        F.max_by(F.struct("Weekly_Sales", "n_depts", "last_loaded_at"), F.split(F.col("batch").cast("string"), r"\.")[0].cast("long")).alias("r")
     )
     return latest.select("Store", "Date", "r.Weekly_Sales", "r.n_depts", "r.last_loaded_at")
 
 
 def _sink(table_path: str):
+    """Write each micro-batch once; one that was stopped half-way is written anew beside its unread remains."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{table_path}/batch={batch_id}"
-        try:
-            spark.read.parquet(target).limit(1).collect()
-            return  # committed before a restart; skip the replay
-        except AnalysisException:
-            pass
-        batch.write.parquet(target)
+        tries = subfolders(spark, table_path, f"batch={batch_id}.")
+        if not any(tries.values()):
+            batch.write.parquet(f"{table_path}/batch={batch_id}.{len(tries)}")
 
     return write_batch
 
