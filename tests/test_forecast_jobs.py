@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from weekcast.operators import direct, features, tuning
-from weekcast.plans import jobs
+from weekcast.operators import direct, features, metrics, tuning
+from weekcast.plans import jobs, pipeline
+from weekcast.sources import sinks
 
 
 def test_leaf_bands_are_ordered_and_repeat(spark, sf001):
@@ -24,7 +25,7 @@ def test_leaf_bands_are_ordered_and_repeat(spark, sf001):
 def test_elastic_net_search_and_refit_law(spark, sf001):
     out = jobs.forecast_elastic_net(spark, sf001)
     rows = out.toPandas()
-    assert set(rows["Horizon"]) == set(range(1, 9)) and (rows["Iterations_Done"].dropna() <= 5).all()
+    assert set(rows["Horizon"]) == set(range(1, 9)) and (rows["Iterations_Done"] == 5).all()
     assert rows.groupby(["Store", "Horizon"]).size().max() == 1
     sw = jobs.load_store_weekly(spark, sf001)
     lags = features.horizon_lags(sw, jobs.BACKTEST)
@@ -69,3 +70,81 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001):
         for q, col in ((0.2, "p_20"), (0.5, "p_50"), (0.8, "p_80")):
             ranks = np.nonzero(v == approx.loc[key, col])[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - q * n)) <= max(1, 0.01 * n)
+
+
+def test_every_store_is_forecast_from_the_origin(spark, tmp_path):
+    """A store that closed early, one with 5 weeks and one with 10 get all horizons, dated from the origin."""
+    weeks = pd.date_range("2022-01-07", str(jobs.BACKTEST), freq="7D")
+    spans = {1: weeks[:80], 2: weeks[-5:], 3: weeks[-10:], 4: weeks}
+    rng = np.random.default_rng(2)
+    rows = [{"Store": store, "Date": day.date(), **{c: float(rng.normal(50, 5)) for c in features.STORE_WEEK_COLUMNS}}
+            for store, days in spans.items() for day in days]
+    out = jobs.search_stores(spark.createDataFrame(pd.DataFrame(rows)), str(tmp_path), n_candidates=5).toPandas()
+    assert len(out) == 32 and (out["Iterations_Done"] == 5).all() and out["Predictions"].notna().all()
+    ahead = (pd.to_datetime(out["Date"]) - pd.Timestamp(jobs.BACKTEST)).dt.days
+    assert (ahead == 7 * out["Horizon"]).all()
+    mean = np.mean([r["Weekly_Sales"] for r in rows if r["Store"] == 2])
+    assert np.allclose(out.loc[out["Store"] == 2, "Predictions"], mean)
+
+
+def test_fold_schemes_agree_at_horizon_one_and_scaling_carries_through():
+    rng = np.random.default_rng(8)
+    n = 60
+    y = 100 + np.cumsum(rng.normal(size=n + 1))
+    pdf = pd.DataFrame({"Store": 1, "horizon": 1, "Date": pd.date_range("2022-01-07", periods=n, freq="7D"),
+                        "label": np.r_[y[1:n], np.nan], "features": [[v, rng.normal()] for v in y[:n]], "positions": [[0, 1]] * n})
+    cands = tuning.draw_candidates("EN", 10, 1)
+    gap, block = (direct.forecast_store(pdf, "EN", cands, 1, 5, None, scheme, True).iloc[0] for scheme in ("gap", "block"))
+    assert gap["Predictions"] == block["Predictions"] and gap["CV_Score_Best"] == block["CV_Score_Best"]
+    dearer = pdf.assign(label=pdf["label"] * 1000, features=[[v[0] * 1000, v[1]] for v in pdf["features"]])
+    scaled = direct.forecast_store(dearer, "EN", cands, 1, 5, None, "gap", True).iloc[0]
+    assert np.isclose(scaled["Predictions"], 1000 * gap["Predictions"])
+
+
+def test_whole_job_scores_every_method(spark, sf001):
+    scores = pipeline.forecast_hierarchy(spark, sf001).toPandas()
+    assert len(scores) == 24 and scores["wmape"].notna().all()
+
+
+def test_future_plan_is_coherent_and_returns_left_out_leaves(spark, sf001):
+    plan, dropped = pipeline.plan_future(spark, sf001, only_eligible=True)
+    rows, gone = plan.toPandas(), {r["key_Store_Dept"] for r in dropped.collect()}
+    assert rows["yhat"].notna().all() and not rows.duplicated(["unique_id", "ds", "method"]).any()
+    depth = rows["unique_id"].str.count("/")
+    assert not set(rows.loc[depth == 2, "unique_id"].str.split("/").str[-1]) & gone
+    coherent = rows[rows["method"] != "base"]
+    leaves, total = (coherent[depth[coherent.index] == d].groupby(["method", "ds"])["yhat"].sum() for d in (2, 0))
+    assert np.allclose(leaves, total.reindex(leaves.index))
+
+
+def test_eligible_leaves_are_kept_whole(spark, sf001):
+    rows = jobs.filter_eligible_leaves(spark, sf001)
+    assert rows.groupBy("unique_id").agg(F.count_distinct("kept").alias("n")).where("n > 1").count() == 0
+    gone = {r[0] for r in rows.where("not kept").select(F.element_at(F.split("unique_id", "/"), -1)).distinct().collect()}
+    assert gone == {r["key_Store_Dept"] for r in jobs.ineligible_leaves(spark, sf001).collect()}
+
+
+def test_result_files_read_back_equal(spark, sf001):
+    back = jobs.read_run_files(spark, sf001).toPandas().sort_values(["run_name", "Store", "Horizon"], ignore_index=True)
+    runs = jobs.read_forecast_runs(spark, sf001).where("lower(run_name) like '%cv%'").toPandas()
+    runs = runs.sort_values(["run_name", "Store", "Horizon"], ignore_index=True)
+    pd.testing.assert_frame_equal(back, runs[back.columns], rtol=1e-9)
+
+
+def test_doubles_of_any_size_keep_their_digits(spark):
+    values = [1e23, 123456789.125, 0.1, 1.5e-12, 0.0, -2.5, 100.0, 3e40, None]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    text = [r[0] for r in rows.select(sinks.decimal_comma_text("v")).collect()]
+    assert [float(t.replace(",", ".")) if t else None for t in text] == values
+    assert text[1] == "123456789,125" and text[6] == "100" and not any("E" in t for t in text[:7])
+
+
+def test_best_learner_fills_missing_horizons(spark):
+    day = pd.Timestamp("2024-01-05").date()
+    rows = [("cv_a", "A", jobs.BACKTEST, 1, day, 1, 100.0, 99.0), ("cv_b", "B", jobs.BACKTEST, 1, day, 1, 100.0, 80.0),
+            ("f_a", "A", jobs.FUTURE, 1, day, 1, None, 5.0), ("f_b", "B", jobs.FUTURE, 1, day, 1, None, 6.0),
+            ("f_b", "B", jobs.FUTURE, 2, day, 1, None, 7.0)]
+    runs = spark.createDataFrame(rows, "run_name string, model string, Round_Date date, Horizon int, Date date, Store long, "
+                                       "Weekly_Sales double, Predictions double")
+    out = metrics.best_learner_forecasts(runs, jobs.BACKTEST, jobs.FUTURE).orderBy("Horizon").collect()
+    assert [(r["Horizon"], r["model"], r["Predictions"]) for r in out] == [(1, "A", 5.0), (2, "B", 7.0)]

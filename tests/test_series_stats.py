@@ -71,11 +71,57 @@ def test_smoothing_recovers_a_constant_series(spark):
     assert np.allclose(fit["forecasts"], 5.0)
 
 
+def test_fitted_start_beats_the_first_season(spark):
+    rng = np.random.default_rng(4)
+    y = 100 + np.tile(rng.normal(size=6) * 10, 9) + rng.normal(size=54)
+    alpha, gamma = np.array([0.3]), np.array([0.1])
+    sse, forecasts = smoothing.best_start(y, alpha, gamma, 3, 6)
+
+    def run(start):
+        level, seasons, error = 0.0, list(start), 0.0
+        for t, value in enumerate(y):
+            old = seasons[t]
+            error += (value - level - old) ** 2
+            seasons.append(0.1 * (value - level) + 0.9 * old)
+            level = 0.3 * (value - old) + 0.7 * level
+        return error, [level + seasons[len(y) + h] for h in range(3)]
+
+    assert sse[0] <= run(y[:6])[0]
+    arrays = spark.createDataFrame([("s", [float(v) for v in y])], "k string, values array<double>")
+    fit = smoothing.fit_smoothing(arrays, "k", 3, 6).first()
+    assert fit["sse"] <= sse[0] and fit["gamma"] <= 1 - fit["alpha"] + 1e-9
+    # No other start is better, and forecasts follow from the recursion.
+    start = _least_error_start(lambda x: run(x)[0])
+    assert np.isclose(run(start)[0], sse[0]) and np.allclose(run(start)[1], forecasts[0])
+
+
+def _least_error_start(error):
+    """The start with the least error: the error is quadratic, so its curvature comes from a few evaluations."""
+    unit, zero = np.eye(6) * 10, np.zeros(6)
+    slope = np.array([(error(u) - error(-u)) / 20 for u in unit])
+    bend = np.array([[(error(a + b) - error(a) - error(b) + error(zero)) / 100 for b in unit] for a in unit])
+    return -np.linalg.solve(bend, slope)
+
+
+def test_elastic_net_reaches_its_minimum_on_collinear_columns():
+    rng = np.random.default_rng(6)
+    walk = np.cumsum(rng.normal(size=127))
+    X = np.column_stack([walk[k:k + 120] for k in range(8)] + [np.full(120, 3.0)]) * 1000
+    y = X[:, 0] + X[:, 3] + rng.normal(size=120) * 500
+    alphas, ratios = np.array([1e-4, 1.0, 300.0, 1e4]), np.array([1.0, 0.5, 0.9, 0.3])
+    _, W = learners.fit_elastic_net(X, y, alphas, ratios)
+    Xc, yc = X - X.mean(0), y - y.mean()
+    for w, a, r in zip(W, alphas, ratios, strict=True):
+        slope = Xc.T @ (yc - Xc @ w) / 120 - a * (1 - r) * w
+        off = np.where(w != 0, np.abs(slope - a * r * np.sign(w)), np.maximum(np.abs(slope) - a * r, 0))
+        assert off.max() <= 1e-7 * np.abs(Xc.T @ yc / 120).max() and w[-1] == 0
+
+
 def test_elastic_net_without_l1_is_ridge():
     rng = np.random.default_rng(5)
     X = rng.normal(size=(80, 3))
     y = X @ np.array([1.0, -2.0, 0.5]) + 3 + rng.normal(size=80) * 0.1
-    b0, w = learners.fit_elastic_net(X, y, 0.1, 0.0, max_iter=5000, tol=1e-12)
+    b0, w = learners.fit_elastic_net(X, y, 0.1, 0.0)
     Xc, yc = X - X.mean(0), y - y.mean()
     ridge = np.linalg.solve(Xc.T @ Xc / 80 + 0.1 * np.eye(3), Xc.T @ yc / 80)
     assert np.allclose(w, ridge, atol=1e-6) and np.isclose(b0, y.mean() - X.mean(0) @ ridge, atol=1e-6)

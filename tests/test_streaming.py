@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from weekcast.operators.panel import latest_sales_versions
+from weekcast.plans import jobs
 from weekcast.plans import sql_equivalents as q
 from weekcast.sources import versioned
 from weekcast.sources.tables import read_table
@@ -37,14 +38,22 @@ def test_stream_resumes_after_restart(spark, sf001):
     ckpt, table = os.path.join(work, "ckpt"), os.path.join(work, "totals")
     for f in files[:2]:
         os.link(f, os.path.join(feed, os.path.basename(f)))
-    first = run_store_weekly_stream(spark, feed, ckpt, table)
+    first = run_store_weekly_stream(spark, feed, ckpt, table, 1)
     assert first.count() > 0
     for f in files[2:]:
         os.link(f, os.path.join(feed, os.path.basename(f)))
     final = run_store_weekly_stream(spark, feed, ckpt, table)
     assert_matches_sql(final, q.STREAM_STORE_WEEKLY_SQL, sf001, ["Store", "Date"])
-    again = run_store_weekly_stream(spark, feed, ckpt, table)
-    assert again.count() == final.count()
+    # A micro-batch that was stopped after writing is written again on restart.
+    spark.read.parquet(table).write.parquet(f"{work}/repeat")
+    spark.read.parquet(f"{work}/repeat").write.mode("append").parquet(table)
+    assert_matches_sql(run_store_weekly_stream(spark, feed, ckpt, table), q.STREAM_STORE_WEEKLY_SQL, sf001, ["Store", "Date"])
+
+
+def test_stream_reads_a_table_that_is_a_folder_of_part_files(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-folder-")
+    read_table(spark, sf001, "dept_sales").repartition(3).write.parquet(f"{work}/dept_sales.parquet")
+    assert_matches_sql(jobs.stream_store_weekly(spark, work), q.STREAM_STORE_WEEKLY_SQL, sf001, ["Store", "Date"])
 
 
 def test_merge_is_idempotent_and_order_free(spark, sf001):

@@ -83,6 +83,13 @@ def ineligible_leaves(panel: DataFrame, origin, weeks: int = 8, min_rows: int =
     )
 
 
+def mark_eligible(rows: DataFrame, ineligible: DataFrame) -> DataFrame:
+    """Add ``kept`` to leaf rows: false for every row of a leaf listed in ``ineligible``."""
+    listed = ineligible.select(F.col("key_Store_Dept").alias("_leaf"), F.lit(False).alias("_kept"))
+    leaf = F.element_at(F.split("unique_id", "/"), -1)
+    return rows.join(listed, leaf == F.col("_leaf"), "left").select(*rows.columns, F.coalesce("_kept", F.lit(True)).alias("kept"))
+
+
 def stand_in_base_forecasts(
     series: DataFrame,
     origin,

@@ -21,7 +21,7 @@ from ..functions.scalar import (
     series_key,
     store_type_code,
 )
-from ..spec import COVARIATES, MARKDOWNS, PANEL_COLUMNS, STORE_WEEK_COLUMNS, as_date, require_friday
+from ..spec import COVARIATES, MARKDOWNS, PANEL_COLUMNS, STORE_WEEK_COLUMNS, require_friday
 
 SALES_RAW_COLUMNS = ("Store", "Dept", "Date", "Weekly_Sales", "IsHoliday", "loaded_at")
 
@@ -113,30 +113,17 @@ def order_panel(panel: DataFrame) -> DataFrame:
 def densify_panel(panel: DataFrame) -> DataFrame:
     """Every leaf on every panel date, repeated cells averaged and gaps zero-filled.
 
-    Each leaf is expanded over the weekly calendar between the first and last
-    panel dates (a generator, not a join), the calendar is cut to the dates the
-    panel holds, and the averaged cells are joined back on (leaf, date).
+    The panel's dates are one array (one entry per week) and each leaf's cells
+    one map, so the table is filled leaf by leaf without a join on the date.
     """
-    cells = panel.groupBy("key_Store_Dept", "Date").agg(F.avg("Weekly_Sales").alias("cell"))
-    dates = panel.select("Date").distinct()
-    span = panel.agg(F.min("Date").alias("first"), F.max("Date").alias("last"))
-    leaves = panel.select("key_Store_Dept", "Store", "Dept").distinct()
-    grid = leaves.crossJoin(F.broadcast(span)).select(
-        "key_Store_Dept",
-        "Store",
-        "Dept",
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("Date"),
-    )
+    leaf = ["key_Store_Dept", "Store", "Dept"]
+    cells = panel.groupBy(*leaf, "Date").agg(F.avg("Weekly_Sales").alias("cell"))
+    leaves = cells.groupBy(*leaf).agg(F.map_from_entries(F.collect_list(F.struct("Date", "cell"))).alias("cells"))
+    calendar = panel.agg(F.sort_array(F.collect_set("Date")).alias("dates"))
     return (
-        grid.join(dates, "Date", "left_semi")
-        .join(cells, ["key_Store_Dept", "Date"], "left")
-        .select(
-            "Date",
-            "key_Store_Dept",
-            "Store",
-            "Dept",
-            F.coalesce(F.col("cell"), F.lit(0.0)).alias("Weekly_Sales"),
-        )
+        leaves.crossJoin(F.broadcast(calendar))
+        .select(*leaf, "cells", F.explode("dates").alias("Date"))
+        .select("Date", *leaf, F.coalesce(F.try_element_at("cells", "Date"), F.lit(0.0)).alias("Weekly_Sales"))
     )
 
 
@@ -216,10 +203,6 @@ def top_series_by_volume(store_weeks: DataFrame, n: int = 1, key: str = "Store")
     return store_weeks.join(F.broadcast(ranked), key).select(key, "rank", "volume", "Date", "Weekly_Sales")
 
 
-def restrict_to_origin(df: DataFrame, origin, date_col: str = "Date") -> DataFrame:
-    return df.filter(F.col(date_col) <= F.lit(as_date(origin)))
-
-
 __all__ = [
     "COVARIATES",
     "build_panel",

@@ -8,17 +8,18 @@ under the shared work root first and return what was written.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import diagnostics as dg
 from ..operators import direct, fallback, features, global_model, hierarchy, metrics, panel, reconcile, smoothing, tuning
-from ..session import stable_folder
+from ..session import run_folder, stable_folder
 from ..sources import sinks, versioned
 from ..streaming import store_weekly as store_weekly_stream
-from ..sources.tables import read_forecast_runs, read_inputs, read_table
-from ..spec import DEFAULT_SPEC
+from ..sources.tables import FORECAST_RUNS_SCHEMA, read_forecast_runs, read_inputs, read_table
+from ..spec import DEFAULT_SPEC, LEVEL_LEAF
 from . import explore
 
 BACKTEST = DEFAULT_SPEC.backtest_origin
@@ -102,6 +103,16 @@ def ineligible_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.ineligible_leaves(load_panel(spark, data_dir), BACKTEST, 8, 8)
 
 
+def filter_eligible_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf history and base forecasts, marked by whether their leaf has enough recent sales to be forecast itself."""
+    p = sinks.write_and_read(load_panel(spark, data_dir), "panel")
+    series = hierarchy.aggregate_hierarchy(p)
+    history = series.where(F.col("ds") <= F.lit(BACKTEST)).select("unique_id", "ds", "level", F.lit("history").alias("part"), F.col("y").alias("value"))
+    ahead = load_stand_in(spark, data_dir, series).select("unique_id", "ds", "level", F.lit("forecast").alias("part"), F.col("yhat").alias("value"))
+    leaves = history.unionByName(ahead).where(F.col("level") == LEVEL_LEAF).drop("level")
+    return hierarchy.mark_eligible(leaves, hierarchy.ineligible_leaves(p, BACKTEST, 8, 8))
+
+
 def load_stand_in(spark: SparkSession, data_dir: str, series: DataFrame | None = None) -> DataFrame:
     series = series if series is not None else load_hierarchy(spark, data_dir)
     return hierarchy.stand_in_base_forecasts(series, BACKTEST, H)
@@ -212,14 +223,26 @@ def selected_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.selected_forecast(runs, metrics.select_model(metrics.score_runs(runs)))
 
 
-def export_store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged store forecasts as result-file text, one semicolon-separated file set per run."""
+def _export_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     text = sinks.as_result_text(read_forecast_runs(spark, data_dir))
-    from ..session import run_folder
-
     path = run_folder(spark, "store_forecast_files")
     sinks.write_result_files(text, path, "run_name")
-    return text
+    return text, path
+
+
+def export_store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged store forecasts as result-file text, one semicolon-separated file set per run."""
+    return _export_runs(spark, data_dir)[0]
+
+
+def read_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported backtest result files read back as one typed table, each row named by its file set."""
+    return sinks.read_result_files(spark, _export_runs(spark, data_dir)[1], FORECAST_RUNS_SCHEMA, "run_name", "cv")
+
+
+def publish_store_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and horizon the future forecast of the learner that served the store best in its backtests."""
+    return metrics.best_learner_forecasts(read_forecast_runs(spark, data_dir), BACKTEST, FUTURE)
 
 
 # ---------------------------------------------------------------- diagnostics
@@ -412,33 +435,25 @@ def smoothing_recursion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_total_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid-tuned seasonal smoothing of the total at the backtest and future origins, written."""
-    total = panel.total_weekly(load_panel(spark, data_dir)).withColumn("series", F.lit("Total"))
-    parts = []
-    for origin in (BACKTEST, FUTURE):
-        arrays = smoothing.series_arrays(total, "series", "Date", "Weekly_Sales", origin)
-        fit = smoothing.fit_smoothing(arrays, "series", H, 52, 0.05)
-        parts.append(
-            fit.select(F.lit(origin).alias("Round_Date"), F.posexplode("forecasts").alias("i", "Predictions"))
-        )
-    fc = parts[0].unionByName(parts[1]).select(
-        "Round_Date",
-        (F.col("i") + 1).cast("int").alias("Horizon"),
-        F.date_add("Round_Date", (F.col("i") + 1) * 7).alias("Date"),
-        "Predictions",
-    )
-    actual = total.select("Date", F.col("Weekly_Sales").alias("actual"))
-    out = fc.join(actual, "Date", "left").select(
-        "Round_Date",
-        "Horizon",
-        "Date",
-        F.when(F.col("Round_Date") == F.lit(BACKTEST), F.col("actual")).alias("Weekly_Sales"),
-        "Predictions",
-    )
+def smooth_total(p: DataFrame) -> DataFrame:
+    """Seasonal smoothing of the total of panel ``p`` at the backtest and future origins, written."""
+    total = sinks.write_and_read(panel.total_weekly(p), "total_weekly")
+    origins = total.select(F.explode(F.array(F.lit(BACKTEST), F.lit(FUTURE))).alias("Round_Date"), "Date", "Weekly_Sales")
+    arrays = smoothing.series_arrays(origins.where("Date <= Round_Date"), "Round_Date", "Date", "Weekly_Sales", FUTURE)
+    fit = smoothing.fit_smoothing(arrays, "Round_Date", H, 52)
+    fc = fit.select("Round_Date", F.posexplode("forecasts").alias("i", "Predictions")).select(
+        "Round_Date", (F.col("i") + 1).cast("int").alias("Horizon"),
+        F.date_add("Round_Date", (F.col("i") + 1) * 7).alias("Date"), "Predictions")
+    actual = total.select("Date", F.lit(BACKTEST).alias("Round_Date"), "Weekly_Sales")
+    out = fc.join(actual, ["Round_Date", "Date"], "left").select("Round_Date", "Horizon", "Date", "Weekly_Sales", "Predictions")
     return sinks.write_and_read(out, "total_forecasts")
 
 
+def forecast_total_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal smoothing of total sales eight weeks ahead, with fitted weights and starting state."""
+    return smooth_total(load_panel(spark, data_dir))
+
+
 # ---------------------------------------------------------------- deliveries
 
 
@@ -450,32 +465,38 @@ def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_store_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store-week totals from the sales feed read as a stream, checkpointed under the work root."""
-    base = stable_folder(spark, "stream_store_weekly", data_dir)
-    return store_weekly_stream.run_store_weekly_stream(
-        spark, data_dir, f"{base}/checkpoint", f"{base}/totals", file_pattern="dept_sales*.parquet"
-    )
+    """Store-week totals from the sales feed read as a stream; progress lasts under the work root, totals are written."""
+    base = stable_folder(spark, "sales_stream", data_dir)
+    totals = store_weekly_stream.run_store_weekly_stream(
+        spark, f"{data_dir}/dept_sales*.parquet", f"{base}/checkpoint", f"{base}/department_weeks")
+    return sinks.write_and_read(totals, "streamed_store_weekly")
+
+
+def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the logged store forecasts against all sales landed so far, corrections included, written."""
+    errors = metrics.landed_errors(read_forecast_runs(spark, data_dir), stream_store_weekly(spark, data_dir))
+    return sinks.write_and_read(errors, "forecast_errors")
 
 
 # ---------------------------------------------------------------- store-level direct forecasts
 
-def _direct_inputs(spark: SparkSession, data_dir: str, origin):
-    sw = sinks.write_and_read(load_store_weekly(spark, data_dir), "store_weekly")
+
+def _direct_inputs(sw: DataFrame, origin):
     lags = sinks.write_and_read(features.horizon_lags(sw, origin, H, 8), "horizon_lags")
-    positions = features.selected_positions(features.select_lag_features(lags, 0.3, 0.9))
-    return sw, lags, positions
+    return lags, features.selected_positions(features.select_lag_features(lags, 0.3, 0.9))
 
 
-def run_direct_search(spark: SparkSession, data_dir: str, learner: str, n_candidates: int = 50) -> DataFrame:
-    """Tune, refit and forecast every store and horizon at the backtest origin with one learner.
+def search_stores(sw: DataFrame, data_dir: str, learner: str = "EN", n_candidates: int = 50) -> DataFrame:
+    """Tune, refit and forecast every store and horizon of the written store-weeks ``sw`` at the backtest origin.
 
     Saves the winning parameters and the fitted models per (model, Store,
     Horizon) in persistent tables, and writes the backtest forecasts.
     """
-    sw, lags, positions = _direct_inputs(spark, data_dir, BACKTEST)
+    spark = sw.sparkSession
+    lags, positions = _direct_inputs(sw, BACKTEST)
     cands = tuning.draw_candidates(learner, n_candidates, DEFAULT_SPEC.seed)
     fitted = direct.tune_direct(lags, positions, learner, cands, DEFAULT_SPEC.seed, 5)
-    fitted = sinks.write_and_read(direct.complete_stores(fitted, sw, BACKTEST, H), f"fit_{learner}")
+    fitted = sinks.write_and_read(direct.complete_stores(fitted, sw, BACKTEST, H, n_folds=5), f"fit_{learner}")
     stamp = F.current_timestamp()
     saved = fitted.select(F.lit(learner).alias("model"), "Store", "Horizon", "params", stamp.alias("saved_at"))
     versioned.merge_latest(saved, stable_folder(spark, f"best_params/{learner}", data_dir),
@@ -483,39 +504,51 @@ def run_direct_search(spark: SparkSession, data_dir: str, learner: str, n_candid
     models = fitted.select(F.lit(learner).alias("model"), "Store", "Horizon", "model_json", stamp.alias("saved_at"))
     versioned.merge_latest(models, stable_folder(spark, f"models/{learner}", data_dir),
                            ["model", "Store", "Horizon"], "saved_at")
-    out = direct.attach_actuals(fitted, sw, learner, BACKTEST)
-    return sinks.write_and_read(out, f"store_forecasts_{learner}")
+    return sinks.write_and_read(direct.attach_actuals(fitted, sw, learner, BACKTEST), f"store_forecasts_{learner}")
 
 
-def load_saved_params(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:
+def refit_stores(sw: DataFrame, data_dir: str, learner: str = "EN") -> DataFrame:
+    """Refit the store models on all of ``sw`` with their saved parameters and forecast from the future origin.
+
+    Searches first where no parameters are saved yet.
+    """
+    spark = sw.sparkSession
     path = stable_folder(spark, f"best_params/{learner}", data_dir)
-    done = versioned.versions(spark, path)
-    if not done:
-        run_direct_search(spark, data_dir, learner)
-        done = versioned.versions(spark, path)
-    return versioned.read_version(spark, path, done[-1])
+    if not versioned.versions(spark, path):
+        search_stores(sw, data_dir, learner)
+    saved = versioned.read_version(spark, path, versioned.versions(spark, path)[-1])
+    lags, positions = _direct_inputs(sw, FUTURE)
+    fitted = direct.complete_stores(direct.refit_direct(lags, positions, saved, learner, DEFAULT_SPEC.seed), sw, FUTURE, H)
+    out = fitted.select(F.lit(learner).alias("model"), F.lit(FUTURE).alias("Round_Date"), "Horizon", "Date", "Store",
+                        F.lit(None).cast("double").alias("Weekly_Sales"), "Predictions")
+    return sinks.write_and_read(out, f"store_future_{learner}")
 
 
 def forecast_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net per store and horizon, tuned over 50 candidates and five folds."""
-    return run_direct_search(spark, data_dir, "EN")
+    return search_stores(store_weekly(spark, data_dir), data_dir)
 
 
-def refit_store_future(spark: SparkSession, data_dir: str, learner: str = "EN") -> DataFrame:
-    """Refit each store-horizon model with its saved parameters at the future origin and forecast."""
-    saved = load_saved_params(spark, data_dir, learner)
-    sw, lags, positions = _direct_inputs(spark, data_dir, FUTURE)
-    fitted = direct.complete_stores(direct.refit_direct(lags, positions, saved, learner, DEFAULT_SPEC.seed), sw, FUTURE, H)
-    out = fitted.select(
-        F.lit(learner).alias("model"),
-        F.lit(FUTURE).alias("Round_Date"),
-        "Horizon",
-        "Date",
-        "Store",
-        F.lit(None).cast("double").alias("Weekly_Sales"),
-        "Predictions",
-    )
-    return sinks.write_and_read(out, f"store_future_{learner}")
+def refit_store_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store forecasts from the future origin with the saved parameters, without a search."""
+    return refit_stores(store_weekly(spark, data_dir), data_dir)
+
+
+def compare_fit_settings(spark: SparkSession, data_dir: str, learner: str = "EN", n_candidates: int = 50) -> DataFrame:
+    """Store backtests under each fold scheme, on raw and on standardised data, to choose the settings by."""
+    sw = store_weekly(spark, data_dir)
+    lags, positions = _direct_inputs(sw, BACKTEST)
+    positions = sinks.write_and_read(positions, "positions")
+    cands = tuning.draw_candidates(learner, n_candidates, DEFAULT_SPEC.seed)
+    parts = []
+    for scheme in ("gap", "block"):
+        for standardised in (False, True):
+            fitted = direct.tune_direct(lags, positions, learner, cands, DEFAULT_SPEC.seed, 5, "Store", scheme, standardised)
+            whole = direct.attach_actuals(direct.complete_stores(fitted, sw, BACKTEST, H, n_folds=5), sw, learner, BACKTEST)
+            parts.append(whole.select("Store", "Horizon", F.lit(scheme).alias("fold_scheme"),
+                                      F.lit(standardised).alias("standardised"), "Date", "Weekly_Sales", "Predictions",
+                                      "CV_Score_Best"))
+    return sinks.write_and_read(reduce(DataFrame.unionByName, parts), "fit_settings")
 
 
 # ---------------------------------------------------------------- leaf forecasts
@@ -529,9 +562,9 @@ def _leaf_model_path(spark: SparkSession, data_dir: str) -> str:
     return stable_folder(spark, "leaf_model", data_dir)
 
 
-def forecast_leaf_probabilistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled leaf model at the backtest origin: mean and 20-80 band per leaf and week, written."""
-    dense = _dense(spark, data_dir)
+def backtest_leaves(dense: DataFrame, data_dir: str) -> DataFrame:
+    """Fit and keep the pooled leaf model on the written dense panel and forecast from the backtest origin."""
+    spark = dense.sparkSession
     fit = global_model.fit_global_ar(dense, BACKTEST, 8)
     path = f"{_leaf_model_path(spark, data_dir)}/{uuid.uuid4().hex}"
     global_model.save_model(spark, fit, path)
@@ -551,24 +584,34 @@ def forecast_leaf_probabilistic(spark: SparkSession, data_dir: str) -> DataFrame
     return sinks.write_and_read(out, "leaf_forecasts")
 
 
-def forecast_leaf_future(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_leaves(dense: DataFrame, data_dir: str) -> DataFrame:
     """The kept leaf model applied at the future origin to all history, without retraining."""
+    spark = dense.sparkSession
     pointer = f"{_leaf_model_path(spark, data_dir)}/current"
     done = versioned.versions(spark, pointer)
     if not done:
-        forecast_leaf_probabilistic(spark, data_dir)
+        backtest_leaves(dense, data_dir)
         done = versioned.versions(spark, pointer)
     path = versioned.read_version(spark, pointer, done[-1]).first()["path"]
     model = global_model.load_model(spark, path)
-    dense = _dense(spark, data_dir)
     paths = global_model.sample_paths(dense, FUTURE, model["intercept"], model["coef"], model["resid"], H, 100,
                                       DEFAULT_SPEC.seed)
     out = global_model.summarize_paths(paths, FUTURE).select("Date", "key_Store_Dept", "Predictions", "p_20", "p_80")
     return sinks.write_and_read(out, "leaf_future")
 
 
-def forecast_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job: total, store and leaf forecasts, reconciliation, scores and result files."""
-    from . import pipeline
+def forecast_leaf_probabilistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled leaf model at the backtest origin: mean and 20-80 band per leaf and week."""
+    return backtest_leaves(_dense(spark, data_dir), data_dir)
+
+
+def forecast_leaf_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf forecasts from the future origin by the kept model."""
+    return project_leaves(_dense(spark, data_dir), data_dir)
+
+
+def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often leaf sales fell inside the leaf model's band, per store and horizon."""
+    return metrics.interval_coverage(forecast_leaf_probabilistic(spark, data_dir), BACKTEST)
+
 
-    return pipeline.forecast_hierarchy(spark, data_dir)

@@ -1,122 +1,49 @@
 """Store-week sales totals maintained from the sales feed read as a stream.
 
-Each (Store, week) keeps, as streaming state, the latest version of every
-department's row; a late row or a correction replaces that department's
-value and the store-week total is re-emitted.  No row is dropped for
-lateness, so there is no watermark: the state is bounded by stores x weeks x
-departments, not by the number of rows.  Progress and state live in the
-checkpoint folder, so a restart resumes without losing or double-counting
-rows, and the sink skips a micro-batch it has already committed.
+The streaming state is the latest version of each department-week.  A late row
+or a correction replaces it, and the changed department-weeks are appended to a
+table.  No row is dropped for lateness, so there is no watermark: the state
+grows with department-weeks, not with deliveries.  Readers take the version
+landed last, so a micro-batch that is written again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.panel import valid_sales
-from ..session import ship_library
 from ..sources.tables import SALES_SCHEMA
-from ..sources.versioned import subfolders
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("Store", T.LongType()),
-        T.StructField("Date", T.DateType()),
-        T.StructField("Weekly_Sales", T.DoubleType()),
-        T.StructField("n_depts", T.LongType()),
-        T.StructField("last_loaded_at", T.TimestampType()),
-    ]
-)
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("depts", T.ArrayType(T.IntegerType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-        T.StructField("loaded", T.ArrayType(T.LongType())),
-    ]
-)
 
-
-def _update_store_week(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new department rows into the store-week's latest versions and emit the total."""
-    latest: dict[int, tuple[float | None, int]] = {}
-    if state.exists:
-        depts, values, loaded = state.get
-        for d, v, t in zip(depts, values, loaded):
-            latest[int(d)] = (None if v is None or pd.isna(v) else float(v), int(t))
-    for pdf in batches:
-        stamps = pd.to_datetime(pdf["loaded_at"], utc=True).astype("int64") // 1000
-        for d, v, t in zip(pdf["Dept"], pdf["Weekly_Sales"], stamps):
-            d, t = int(d), int(t)
-            if d not in latest or t > latest[d][1]:
-                latest[d] = (None if pd.isna(v) else float(v), t)
-    depts = sorted(latest)
-    state.update(
-        (depts, [latest[d][0] for d in depts], [latest[d][1] for d in depts])
-    )
-    vals = [latest[d][0] for d in depts if latest[d][0] is not None]
-    last = max(latest[d][1] for d in depts)
-    yield pd.DataFrame(
-        {
-            "Store": [int(key[0])],
-            "Date": [key[1]],
-            "Weekly_Sales": [float(sum(vals)) if vals else None],
-            "n_depts": [len(depts)],
-            "last_loaded_at": [pd.Timestamp(last, unit="us", tz="UTC").tz_localize(None)],
-        }
-    )
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The version of each department-week that was loaded last."""
+    latest = rows.groupBy("Store", "Dept", "Date").agg(F.max(F.struct("loaded_at", "Weekly_Sales")).alias("r"))
+    return latest.select("Store", "Dept", "Date", "r.Weekly_Sales", "r.loaded_at")
 
 
 def read_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current store-week totals: per key, the row of the latest committed micro-batch."""
-    done = [f"{table_path}/{name}" for name, finished in subfolders(spark, table_path, "batch=").items() if finished]
-    rows = spark.read.option("basePath", table_path).parquet(*done)
-    latest = rows.groupBy("Store", "Date").agg(
-        F.max_by(F.struct("Weekly_Sales", "n_depts", "last_loaded_at"), F.split(F.col("batch").cast("string"), r"\.")[0].cast("long")).alias("r")
-    )
-    return latest.select("Store", "Date", "r.Weekly_Sales", "r.n_depts", "r.last_loaded_at")
-
-
-def _sink(table_path: str):
-    """Write each micro-batch once; one that was stopped half-way is written anew beside its unread remains."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tries = subfolders(spark, table_path, f"batch={batch_id}.")
-        if not any(tries.values()):
-            batch.write.parquet(f"{table_path}/batch={batch_id}.{len(tries)}")
-
-    return write_batch
+    """The current store-week totals over the department-weeks written so far."""
+    return latest_versions(spark.read.parquet(table_path)).groupBy("Store", "Date").agg(
+        F.sum("Weekly_Sales").alias("Weekly_Sales"), F.count("*").alias("n_depts"), F.max("loaded_at").alias("last_loaded_at"))
 
 
 def run_store_weekly_stream(spark: SparkSession, source: str, checkpoint: str, table_path: str,
-                            max_files_per_trigger: int = 1, file_pattern: str | None = None) -> DataFrame:
-    """Process every sales file available under ``source`` and return the current totals.
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the sales files under ``source`` that are new since the last run and return the current totals.
 
-    ``source`` is a folder of sales Parquet files, read in file arrival order;
-    ``file_pattern`` restricts it to matching file names.  Runs until the
-    available input is consumed.
+    ``source`` is a folder of Parquet files or a pattern of file and folder names,
+    read in order of arrival; ``max_files_per_trigger`` bounds a micro-batch.
     """
-    ship_library(spark)
-    reader = spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    feed = reader.parquet(source)
-    rows = valid_sales(feed).select("Store", "Dept", "Date", "Weekly_Sales", "loaded_at")
-    totals = rows.groupBy("Store", "Date").applyInPandasWithState(
-        _update_store_week, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_sink(table_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    reader = spark.readStream.schema(SALES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    changed = latest_versions(valid_sales(reader.parquet(source)))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(table_path)
+
+    query = (changed.writeStream.outputMode("update").foreachBatch(append)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_totals(spark, table_path)
