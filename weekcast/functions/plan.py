@@ -1,25 +1,11 @@
-"""Plan helpers: size-checked broadcasts and materialisation points."""
+"""Points at which a plan's result is written and read back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..session import run_folder
 
-# Largest row count broadcast without measurement of a side whose size is not fixed by construction.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Above the bound the side is returned unchanged, so the planner shuffles
-    both sides instead of shipping a growing table to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work root and read it back.

@@ -19,11 +19,6 @@ def is_friday(d) -> Column:
     return F.dayofweek(col(d)) == 6
 
 
-def friday_on_or_after(d) -> Column:
-    """The week-ending Friday of a date."""
-    return F.next_day(F.date_sub(col(d), 1), "FRI")
-
-
 def store_type_code(t) -> Column:
     """Store format as a number: A is 3, B is 2, anything else (null, unknown) is 1."""
     norm = F.upper(F.trim(col(t)))
@@ -45,11 +40,6 @@ def clip_negative(c) -> Column:
     return F.when(col(c) < 0, F.lit(0.0)).otherwise(col(c))
 
 
-def clip_forecast(c) -> Column:
-    """Negative values and nulls become 0."""
-    return F.greatest(col(c), F.lit(0.0))
-
-
 def store_path(store) -> Column:
     return F.concat(F.lit("Total/"), col(store).cast("string"))
 
@@ -58,26 +48,6 @@ def leaf_path(store, key) -> Column:
     return F.concat(F.lit("Total/"), col(store).cast("string"), F.lit("/"), col(key))
 
 
-def path_store_id(unique_id) -> Column:
-    """``Total/<Store>`` of a store or leaf path; null for the total."""
-    parts = F.split(col(unique_id), "/")
-    return F.when(F.size(parts) >= 2, F.concat(F.lit("Total/"), F.get(parts, 1)))
-
-
 def path_store(unique_id) -> Column:
     """The store number of a store or leaf path."""
     return F.get(F.split(col(unique_id), "/"), 1).cast("bigint")
-
-
-def path_leaf_key(unique_id) -> Column:
-    """The ``<Store>_<Dept>`` key of a leaf path."""
-    return F.get(F.split(col(unique_id), "/"), 2)
-
-
-def add_weeks(d, weeks) -> Column:
-    return F.date_add(col(d), col(weeks) * 7 if not isinstance(weeks, int) else F.lit(weeks * 7))
-
-
-def safe_div(num, den) -> Column:
-    """Division that gives null for a zero or null divisor."""
-    return F.try_divide(col(num), col(den))

@@ -59,17 +59,6 @@ def stable_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{work_root(spark)}/state/{name}/{tag}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Give the context a checkpoint folder under the work root when it has none."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = f"{work_root(spark)}/checkpoints"
-    sc.setCheckpointDir(path)
-    return path
-
-
 _SHIPPED: set = set()
 
 
