@@ -45,8 +45,27 @@ def test_signatures_estimate_weighted_similarity():
     texts = [" ".join(map(str, range(80))), " ".join(map(str, range(20, 100))), "la " * 300 + "x", "la " * 200 + "x"]
     signed = near_duplicates.signatures(*near_duplicates.word_runs(texts), len(texts), slots=4096)
     for a, b in ((0, 1), (2, 3)):
-        exact = near_duplicates.shared_runs(*[[dict(zip(("runs", "counts"), near_duplicates.word_runs([texts[n]])[1:], strict=True))] for n in (a, b)])
-        assert abs((signed[a] == signed[b]).mean() - exact[0, 0]) < 0.04
+        exact = near_duplicates.similarity(*zip(*[near_duplicates.word_runs([texts[n]])[1:] for n in (a, b)], strict=True))
+        assert abs((signed[a] == signed[b]).mean() - exact) < 0.04
+
+
+def test_large_buckets_are_compared_whole_in_small_blocks(spark):
+    rng = np.random.default_rng(4)
+    texts = []
+    for n in range(40):
+        runs = np.unique(np.r_[np.arange(10 * (n % 4)), rng.integers(0, 40, 20)])
+        texts.append((n, runs.tolist(), rng.integers(1, 3, len(runs)).tolist()))
+    table = spark.createDataFrame(texts, "doc_id long, runs array<long>, counts array<int>")
+    placed = table.selectExpr("7L as bucket", "doc_id", "doc_id div 8 as group")
+    found = near_duplicates._alike_between_groups(placed, table, 0.6, block=3, lane=2).collect()
+
+    def alike(a, b):
+        (ra, ca), (rb, cb) = [(np.array(r), np.array(c)) for _, r, c in (texts[a], texts[b])]
+        return near_duplicates.similarity((ra, rb), (ca, cb)) >= 0.6
+
+    expected = {(a, b // 8) for a in range(8, 40) for b in range(40) if a // 8 != b // 8 and alike(a, b)}
+    assert expected and {(r["a"], r["b"] // 8) for r in found} == expected
+    assert all(alike(r["a"], r["b"]) for r in found)
 
 
 def test_vector_links_match_all_pairs(spark):

@@ -14,7 +14,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.plan import materialize
@@ -154,51 +156,62 @@ def _alike(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return materialize(both.where(compare("runs_a", "counts_a", "runs_b", "counts_b")).select("a", "b"), "similar")
 
 
-def shared_runs(left: list[dict], right: list[dict]) -> np.ndarray:
+def shared_runs(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
     """Similarity of every left text with every right one, as a matrix, from slices of a table of runs by text."""
-    sides = [*left, *right]
-    sizes = [np.asarray(row["counts"], dtype=np.int64) for row in sides]
+    sides = pa.concat_arrays([left, right])
+    runs = sides.field("runs").flatten().to_numpy().view(np.uint64)
+    counts = sides.field("counts").flatten().to_numpy()
+    owner = np.repeat(np.repeat(np.arange(len(sides)), pc.list_value_length(sides.field("runs")).to_numpy()), counts)
     # The n-th occurrence of a run is an element of its own, so that plain overlap counts repeats.
-    parts = [mix(np.repeat(np.asarray(row["runs"], dtype=np.int64).view(np.uint64), n))
-             + (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)).astype(np.uint64) for row, n in zip(sides, sizes, strict=True)]
-    owner = np.repeat(np.arange(len(sides)), [len(x) for x in parts])
-    distinct, column = np.unique(np.concatenate(parts), return_inverse=True)
+    occurrence = np.arange(len(owner)) - np.repeat(np.cumsum(counts, dtype=np.int64) - counts, counts)
+    distinct, column = np.unique(np.repeat(mix(runs), counts) + occurrence.astype(np.uint64), return_inverse=True)
+    total = np.bincount(owner, minlength=len(sides)).astype(np.float64)
+    # Only elements that stand on both sides can be shared.
+    on_left, on_right = (np.bincount(column[side], minlength=len(distinct)) > 0 for side in (owner < len(left), owner >= len(left)))
+    common = on_left & on_right
+    held = common[column]
+    owner, column = owner[held], (np.cumsum(common) - 1)[column[held]]
     order = np.argsort(column, kind="stable")
-    owner, column, shared = owner[order], column[order], np.zeros((len(left), len(right)))
-    for start in range(0, len(distinct), 20_000):
+    owner, column, shared, n_common = owner[order], column[order], np.zeros((len(left), len(right))), int(common.sum())
+    for start in range(0, n_common, 20_000):
         held = slice(*np.searchsorted(column, [start, start + 20_000]))
-        table = np.zeros((len(sides), 20_000), dtype=np.float32)
+        table = np.zeros((len(sides), min(20_000, n_common - start)), dtype=np.float32)
         table[owner[held], column[held] - start] = 1
         shared += table[:len(left)] @ table[len(left):].T
-    total = np.array([len(x) for x in parts], dtype=np.float64)
     return shared / (total[:len(left), None] + total[None, len(left):] - shared)
 
 
-def _alike_between_groups(placed: DataFrame, texts: DataFrame, least: float, block: int = 100) -> DataFrame:
+def _alike_between_groups(placed: DataFrame, texts: DataFrame, least: float, block: int = 100, lane: int = 10) -> DataFrame:
     """Links between different groups that share a bucket, from rows (bucket, doc_id, group).
 
     In each bucket the documents outside its first group are compared with all
-    others, a block against a block, so that no pair is a row of its own.
+    others, a block against a block, so that no pair is a row of its own.  A large
+    bucket is split into lanes of ``lane`` blocks, which different tasks compare.
     """
     mixed = placed.groupBy("bucket").agg(F.min("group").alias("main"), F.max("group").alias("last"),
                                          F.ceil(F.count("*") / block).alias("blocks")).where("main < last")
     rows = (placed.join(mixed.drop("last"), "bucket").join(texts, "doc_id")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
-
-    def blocks(part: DataFrame, name: str) -> DataFrame:
-        return part.groupBy("bucket", "block").agg(
-            F.collect_list(F.struct("doc_id", "group", "runs", "counts")).alias(name)).drop("block")
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for left, right in zip(frame["left"], frame["right"], strict=True):
+            .withColumns({"block": F.pmod(F.xxhash64("doc_id"), F.col("blocks")), "lanes": F.ceil(F.col("blocks") / lane)}))
+    # A set number of partitions, because the work lies in comparing and not in the bytes by which tasks are merged.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def blocks(part: DataFrame, name: str, lane: Column) -> DataFrame:
+        grouped = part.groupBy("bucket", "lanes", "block").agg(F.collect_list(F.struct("doc_id", "group", "runs", "counts")).alias(name))
+        return grouped.select("bucket", lane.alias("lane"), name).repartition(tasks, "bucket", "lane")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch["left"], batch["right"], strict=True):
+                left, right = left.values, right.values
                 a, b = np.nonzero(shared_runs(left, right) >= least)
-                found = pd.DataFrame({"a": [left[n]["doc_id"] for n in a], "b": [right[n]["doc_id"] for n in b],
-                                      "from": [left[n]["group"] for n in a], "to": [right[n]["group"] for n in b]}, dtype="int64")
-                yield found[found["from"] != found["to"]].drop_duplicates(["a", "to"])[["a", "b"]]
-
-    pairs = blocks(rows.where("group <> main"), "left").join(blocks(rows, "right"), "bucket")
-    return pairs.select("left", "right").mapInPandas(compare, "a long, b long")
+                found = pd.DataFrame({"a": left.field("doc_id").to_numpy()[a], "b": right.field("doc_id").to_numpy()[b],
+                                      "from": left.field("group").to_numpy()[a], "to": right.field("group").to_numpy()[b]})
+                found = found[found["from"] != found["to"]].drop_duplicates(["a", "to"])
+                yield pa.RecordBatch.from_pandas(found[["a", "b"]], preserve_index=False)
+
+    every, own = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)), F.pmod("block", "lanes")
+    pairs = blocks(rows.where("group <> main"), "left", every).join(blocks(rows, "right", own), ["bucket", "lane"])
+    return pairs.select("left", "right").mapInArrow(compare, "a long, b long")
 
 
 def _labelled(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
