@@ -1,6 +1,7 @@
 """Near-duplicate documents and vectors against all pairs, on made-up rows."""
 
 import numpy as np
+import pandas as pd
 
 from weekcast.llm import near_duplicates, similar_vectors
 
@@ -83,3 +84,18 @@ def test_vector_links_match_all_pairs(spark):
     assert [found[n] for n in range(len(vectors))] == [(int(linked[n].sum()), label[n]) for n in range(len(vectors))]
     assert all(found[n] == (0, n) for n in (200, 201, 202, 203, 204)) and found[None] == (0, None)
     assert similar_vectors.link_vectors(table.limit(0)).count() == 0
+
+
+def test_links_among_vectors_that_all_point_one_way_are_found(spark):
+    rng = np.random.default_rng(8)
+    # Nearly all pairs have a cosine of about 0.9, and every vector of the second half is a close copy of one in the first.
+    spread = rng.normal(size=(2000, 64)) / 8
+    near = 0.75 * spread + (1 - 0.75 ** 2) ** 0.5 * rng.normal(size=(2000, 64)) / 8
+    vectors = np.eye(64)[0] * 3 + np.concatenate([spread, near])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.97
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(4000), "embedding": list(vectors)}))
+    found = {r["vec_id"]: r["n_links"] for r in similar_vectors.link_vectors(table, 0.97).collect()}
+    assert linked.sum() > 2000
+    assert [found[n] for n in range(4000)] == linked.sum(axis=1).tolist()

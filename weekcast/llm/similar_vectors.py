@@ -1,10 +1,12 @@
-"""Near-duplicate vectors by passes over random sort orders.
-
-Each pass names vectors by the sides of random planes they lie on, sorts by that
-name and compares each vector with its neighbours in a bounded window.  Verified
-neighbours are joined into components over all passes.  Links are then counted
-inside components: vectors close to the component's centre are certain to be
-linked with one another, and only the others are compared, block by block.
+"""Near-duplicate vectors by passes over random buckets.
+
+Each pass deals vectors into buckets by the sides of random planes they lie on,
+and two vectors that share a bucket in any pass are compared.  A crowded bucket is
+first compared in random parts, which joins its dense groups.  What is still apart
+after all passes is then compared exactly, block by block, so vectors that planes
+hardly split lose no link.  Links are then counted inside components: vectors close
+to the component's centre are certain to be linked with one another, and only the
+others are compared, block by block.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +25,19 @@ from ..session import ship_library
 from .common import components, read_table
 
 LEAST_COSINE = 0.95
-#: Sides of planes in a sort key, neighbours compared before each vector, and vectors per compared block.
-BITS, WINDOW, BLOCK = 62, 100, 1000
+#: Vectors to a bucket if planes split them evenly, and vectors per compared block.
+BUCKET, BLOCK = 100, 1000
 
 
-def passes_needed(vectors: int, least: float, missed: float = 1e-5) -> int:
-    """Passes after which a pair at the least cosine stays unseen with at most this probability.
+def planes_needed(vectors: int) -> int:
+    """Planes that deal evenly spread vectors into buckets of about ``BUCKET``."""
+    return int(math.log2(max(1, vectors / BUCKET)))
 
-    A pair is seen when its names agree on the planes that cut the order into windows.
-    """
-    planes = max(1.0, math.log2(max(2, vectors) / WINDOW))
-    seen = (1 - math.acos(least) / math.pi) ** planes
-    return math.ceil(math.log(missed) / math.log(1 - seen))
+
+def passes_needed(planes: int, least: float, missed: float = 1e-5) -> int:
+    """Passes after which a pair at the least cosine has shared no bucket with at most this probability."""
+    shared = (1 - math.acos(least) / math.pi) ** planes
+    return 1 if shared == 1 else math.ceil(math.log(missed) / math.log(1 - shared))
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -49,49 +53,132 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
             .withColumn("length", length).select("vec_id", F.transform("scaled", lambda x: x / F.col("length")).alias("unit")))
 
 
-def _close_neighbours(units: np.ndarray, least: float) -> np.ndarray:
-    """For each vector the first one that close neighbours lead to, as its row number."""
+def _first_reached(units: np.ndarray, least: float) -> np.ndarray:
+    """For each vector the first one that close vectors lead to, as its row number."""
     near = units @ units.T >= least
-    rows = np.arange(len(units))
-    near &= np.abs(rows[:, None] - rows) <= WINDOW
-    label = rows
-    while True:
-        lower = np.where(near, label, len(rows)).min(axis=1)
+    first = np.arange(len(units))
+    np.fill_diagonal(near, True)
+    linked = np.flatnonzero(near.sum(axis=1) > 1)
+    near, label = near[np.ix_(linked, linked)], np.arange(len(linked))
+    while len(linked):
+        lower = np.where(near, label, len(linked)).min(axis=1)
         lower = np.minimum(lower, lower[lower])
         if (lower == label).all():
-            return label
+            break
         label = lower
+    first[linked] = linked[label]
+    return first
+
 
+def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of frames sorted by ``keys``, each whole even where it goes on in the next frame."""
+    kept = None
+    for frame in frames:
+        frame = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
+        starts = np.flatnonzero((frame[keys] != frame[keys].shift()).any(axis=1))
+        for start, end in zip(starts, starts[1:]):
+            yield frame.iloc[start:end]
+        kept = frame.iloc[starts[-1]:] if len(starts) else None
+    if kept is not None:
+        yield kept
 
-def neighbour_links(units: DataFrame, least: float, passes: int, seed: int = 5) -> DataFrame:
-    """Links (a, b) between vectors that some pass finds close, enough to join all of them."""
+
+def deal(units: DataFrame, planes: int, passes: int, seed: int = 5) -> DataFrame:
+    """The bucket of each vector in each pass: (size, bucket, vec_id, members), without buckets of one."""
     def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, rows in frame.groupby(frame["unit"].str.len()):
                 matrix = np.stack(rows["unit"].to_numpy())
                 for number in range(passes):
-                    planes = np.random.default_rng([seed, number, size]).standard_normal((size, BITS))
-                    names = (matrix @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64))
-                    yield pd.DataFrame({"size": size, "pass": number, "name": names, "vec_id": rows["vec_id"], "unit": rows["unit"]})
+                    normals = np.random.default_rng([seed, number, size]).standard_normal((size, planes))
+                    sides = (matrix @ normals > 0) @ (1 << np.arange(planes, dtype=np.int64))
+                    yield pd.DataFrame({"size": size, "bucket": (number << planes) + sides, "vec_id": rows["vec_id"]})
+
+    dealt = materialize(units.mapInPandas(name, "size int, bucket long, vec_id long"), "dealt")
+    shared = dealt.groupBy("size", "bucket").agg(F.count("*").alias("members")).where("members > 1")
+    return dealt.join(shared, ["size", "bucket"])
+
+
+def bucket_links(dealt: DataFrame, units: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) that join all close vectors of a bucket, or of each random part of a bucket above ``block``."""
+    keys = ["size", "bucket", "part"]
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for frame in frames:
-            for key, rows in frame.groupby(["size", "pass"]):
-                ids, units = rows["vec_id"].to_numpy(), np.stack(rows["unit"].to_numpy())
-                if kept and kept[0] == key:
-                    ids, units = np.concatenate([kept[1], ids]), np.concatenate([kept[2], units])
-                for at in range(0, len(ids), BLOCK):
-                    window = slice(max(0, at - WINDOW), at + BLOCK)
-                    own = ids[window]
-                    first = _close_neighbours(units[window], least)
-                    joined = first != np.arange(len(own))
-                    yield pd.DataFrame({"a": own[joined], "b": own[first[joined]]})
-                kept = key, ids[-WINDOW:], units[-WINDOW:]
-
-    order = ["size", "pass", "name", "vec_id"]
-    named = units.mapInPandas(name, "size int, pass int, name long, vec_id long, unit array<double>")
-    return named.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long")
+        for rows in _whole_groups(frames, keys):
+            ids, first = rows["vec_id"].to_numpy(), _first_reached(np.stack(rows["unit"].to_numpy()), least)
+            joined = first != np.arange(len(ids))
+            if joined.any():
+                yield pd.DataFrame({"a": ids[joined], "b": ids[first[joined]]})
+
+    part = F.pmod(F.xxhash64("vec_id", "bucket"), F.ceil(F.col("members") / block))
+    parts = dealt.select("size", "bucket", part.alias("part"), "vec_id").join(units, "vec_id")
+    return parts.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
+
+
+def _with_main(placed: DataFrame) -> DataFrame:
+    """Buckets that hold several groups: (size, bucket, main, apart, members), ``apart`` being outside the largest group."""
+    counted = placed.groupBy("size", "bucket", "group").agg(F.count("*").alias("n"))
+    return counted.groupBy("size", "bucket").agg(
+        F.max(F.struct("n", "group")).alias("most"), F.sum("n").alias("members")).select(
+        "size", "bucket", F.col("most.group").alias("main"), (F.col("members") - F.col("most.n")).alias("apart"), "members").where("apart > 0")
+
+
+def links_between_groups(placed: DataFrame, units: DataFrame, least: float, block: int = BLOCK, lane: int = 4) -> DataFrame:
+    """Links between different groups that share a bucket, from rows (size, bucket, vec_id, group).
+
+    In each bucket the vectors outside its largest group are compared with all
+    others, a block against a block.  Where vectors share so many buckets that it
+    takes fewer comparisons, all of them are compared once, as one bucket.
+    """
+    def work(mixed: DataFrame) -> float:
+        return mixed.agg(F.sum(F.col("apart").cast("double") * F.col("members"))).first()[0] or 0.0
+
+    mixed = materialize(_with_main(placed), "mixed")
+    placed = placed.join(mixed.select("size", "bucket"), ["size", "bucket"], "left_semi")
+    once = placed.select("size", F.lit(-1).cast("long").alias("bucket"), "vec_id", "group").distinct()
+    mixed_once = materialize(_with_main(once), "mixed")
+    if work(mixed_once) < work(mixed):
+        placed, mixed = once, mixed_once
+
+    blocks = F.ceil(F.col("members") / block)
+    rows = placed.join(mixed, ["size", "bucket"]).join(units, "vec_id").withColumns(
+        {"block": F.pmod(F.xxhash64("vec_id"), blocks), "lanes": F.ceil(blocks / lane)})
+    # A set number of partitions, because the work lies in comparing and not in the bytes by which tasks are merged.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(part: DataFrame, name: str, lane: Column) -> DataFrame:
+        grouped = part.groupBy("size", "bucket", "lanes", "block").agg(F.collect_list(F.struct("vec_id", "group", "unit")).alias(name))
+        return grouped.select("size", "bucket", lane.alias("lane"), name).repartition(tasks, "size", "bucket", "lane")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch["left"], batch["right"], strict=True):
+                left, right = left.values, right.values
+                x, y = (rows.field("unit").flatten().to_numpy().reshape(len(rows), -1) for rows in (left, right))
+                a, b = np.nonzero(x @ y.T >= least)
+                found = pd.DataFrame({"a": left.field("vec_id").to_numpy()[a], "b": right.field("vec_id").to_numpy()[b],
+                                      "from": left.field("group").to_numpy()[a], "to": right.field("group").to_numpy()[b]})
+                found = found[found["from"] != found["to"]].drop_duplicates(["from", "to"])
+                yield pa.RecordBatch.from_pandas(found[["a", "b"]], preserve_index=False)
+
+    every, own = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)), F.pmod("block", "lanes")
+    pairs = side(rows.where("group <> main"), "left", every).join(side(rows, "right", own), ["size", "bucket", "lane"])
+    return pairs.select("left", "right").mapInArrow(compare, "a long, b long")
+
+
+def close_groups(units: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
+    """Components of vectors (vec_id, unit) that a chain of links joins: (node, component), without single vectors."""
+    planes = planes_needed(units.count())
+    dealt = materialize(deal(units, planes, passes_needed(planes, least)), "buckets")
+    links = materialize(bucket_links(dealt, units, least, block), "links")
+    groups = components(links)
+    crowded = dealt.where(F.col("members") > block)
+    if crowded.isEmpty():
+        return groups
+    placed = crowded.join(groups, F.col("vec_id") == F.col("node"), "left").select(
+        "size", "bucket", "vec_id", F.coalesce("component", "vec_id").alias("group"))
+    added = materialize(links_between_groups(materialize(placed, "crowded"), units, least, block), "links")
+    return groups if added.isEmpty() else components(links.unionByName(added))
 
 
 def _angle(cosine: Column) -> Column:
@@ -149,7 +236,7 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """
     ship_library(vectors.sparkSession)
     units = materialize(unit_vectors(vectors), "unit_vectors")
-    groups = materialize(components(neighbour_links(units, least, passes_needed(units.count(), least))), "groups")
+    groups = materialize(close_groups(units, least), "groups")
     members = units.join(groups, F.col("vec_id") == F.col("node")).select("component", "vec_id", "unit")
     found = groups.select(F.col("node").alias("vec_id"), "component").join(count_links(members, least), "vec_id")
     own = F.coalesce("component", "vec_id")
