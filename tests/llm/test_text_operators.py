@@ -167,3 +167,25 @@ def test_licence_phrases_match_brute_force(spark, odd, empty):
     for label, text in licences.TEMPLATES:
         assert label in scanner(f"before {text} after")["labels"].split(",")
     assert {r["n_base"] for r in licences.scan(odd).collect()} == {0} and licences.scan(empty).count() == 0
+
+
+def test_any_part_of_a_licence_is_found_and_versions_must_match():
+    scanner = licences.Scanner(licences.PHRASES, licences.TEMPLATES, 4, 12, 0.6)
+    parts = {
+        "mit-text": "The software is provided \"as is\", without warranty of any kind, express or implied, including but not "
+                    "limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.",
+        "bsd-text": "In no event shall the regents or contributors be liable for any direct, indirect, incidental, special, "
+                    "exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or "
+                    "services; loss of use, data, or profits; or business interruption) however caused and on any theory of liability",
+        "mpl-text": "You may distribute Covered Software in Executable Form then: such Covered Software must also be made "
+                    "available in Source Code Form, as described in Section 3.1, and You must inform recipients of the "
+                    "Executable Form how they can obtain a copy of such Source Code Form by reasonable means in a timely manner",
+        "zlib-text": "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.",
+    }
+    for label, text in parts.items():
+        found = scanner(f"before {text} after")
+        assert label in found["labels"].split(",") and found["score"] >= 0.6, label
+    for version in ("2", "3"):
+        found = scanner(f"This tool is licensed under the GNU General Public License, version {version}.")
+        assert found["labels"] == f"gpl,gpl-{version}"
+    assert scanner("It is licensed under the GNU General Public License, version 1.")["labels"] == "gpl"

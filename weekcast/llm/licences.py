@@ -4,7 +4,8 @@ The automaton holds every run of words of the licence templates.  Streaming a
 document through it gives, at each word, the longest run ending there that some
 template contains.  Whole short phrases are reported where they stand; long runs
 of one template are chained in order, and a template is found where the chain
-covers enough of it.
+covers enough of it.  Whole licence texts are cut into passages, each a template
+of its own, so that any part of a licence is found.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
+from importlib import resources
 from itertools import repeat
 
 import numpy as np
@@ -29,23 +31,17 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening passages of common licences, as (label, text).
-TEMPLATES = [
-    ("mit-text", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                 "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
-                 "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
-                 "sublicense, and/or sell copies of the Software"),
+#: Notices that stand for a whole licence, as (label, text).
+NOTICES = [
     ("apache-notice", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                       "except in compliance with the License. You may obtain a copy of the License at"),
     ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the "
                    "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
                    "License, or (at your option) any later version"),
-    ("bsd-text", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                 "provided that the following conditions are met: Redistributions of source code must retain the above "
-                 "copyright notice, this list of conditions and the following disclaimer"),
-    ("isc-text", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-                 "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("mpl-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+                   "the MPL was not distributed with this file, You can obtain one at"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("gpl-2", "licensed under the GNU General Public License, version 2"),
     ("gpl-3", "licensed under the GNU General Public License, version 3"),
 ]
 #: Words of ASCII letters and digits and of all characters beyond ASCII, in lower-cased text.
@@ -56,6 +52,30 @@ def lower_ascii(text: str) -> str:
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
+def passages(text: str, least: int = 12) -> list[str]:
+    """A text cut after sentences and clauses into passages of at least ``least`` words."""
+    found, size = [""], 0
+    for part in re.split(r"(?<=[.;:])\s+|\n\s*\n", text):
+        if size >= least:
+            found.append("")
+            size = 0
+        found[-1] += f" {part}"
+        size += len(WORD.findall(lower_ascii(part)))
+    if size < least and len(found) > 1:
+        found[-2:] = [found[-2] + found[-1]]
+    return found
+
+
+def licence_passages() -> list[tuple[str, str]]:
+    """All passages of the licences in ``licence_texts``, labelled by the licence's name without its version."""
+    folder = resources.files(__package__) / "licence_texts"
+    texts = sorted((file.name, file.read_text("utf-8")) for file in folder.iterdir() if file.name.endswith(".txt"))
+    return [(f"{re.split(r'-|[.]txt', name)[0]}-text", passage) for name, text in texts for passage in passages(text)]
+
+
+TEMPLATES = NOTICES + licence_passages()
+
+
 class Automaton:
     """Every run of words in the templates; state 0 is the empty run.
 
@@ -135,6 +155,11 @@ class Scanner:
         self.automaton = Automaton(self.templates)
         self.labels = [*phrases.values(), *(label for label, _ in templates)]
         self.n_phrases, self.least_run, self.most_gap, self.coverage = len(phrases), least_run, most_gap, coverage
+        self.versions = [_version_places(words) if re.search(r"-\d", label) else [] for words, label in zip(split, self.labels, strict=True)]
+        self.starts: dict[tuple, list[tuple[int, int]]] = {}
+        for number, template in enumerate(self.templates[self.n_phrases:], self.n_phrases):
+            for at in range(len(template) - least_run + 1):
+                self.starts.setdefault(tuple(template[at:at + least_run]), []).append((number, at))
 
     def __call__(self, text: str) -> dict:
         words = WORD.findall(lower_ascii(text))
@@ -164,27 +189,42 @@ class Scanner:
             grows = at + 1 < len(found) and found[at + 1][1] > length
             if length >= self.least_run and not grows:
                 passage = words[at + 1 - length:at + 1]
-                for number in range(self.n_phrases, len(self.templates)):
-                    for start in _positions(self.templates[number], passage):
+                for number, start in self.starts.get(tuple(passage[:self.least_run]), []):
+                    if self.templates[number][start:start + length] == passage:
                         runs.append((number, start, offset + at + 1 - length, length))
 
     def _chain(self, runs: list) -> list[tuple[int, int, int, float]]:
-        """Join passages of one template that follow in order with short gaps: (template, start, end, share covered)."""
+        """Join passages of one template that follow in order with short gaps: (template, start, end, share covered).
+
+        Where the label names a version, the version's words must be among those covered.
+        """
         chains: dict[int, list[list[int]]] = {}
         for number, start, place, length in sorted(runs, key=lambda r: (r[0], r[2], r[1])):
             own = chains.setdefault(number, [])
             last = own[-1] if own else None
+            versions = sum(start <= at < start + length for at in self.versions[number])
             if last and 0 <= place - last[1] <= self.most_gap and start >= last[2]:
-                last[1:] = [place + length, start + length, last[3] + length]
+                last[1:] = [place + length, start + length, last[3] + length, last[4] + versions]
             else:
-                own.append([place, place + length, start + length, length])
+                own.append([place, place + length, start + length, length, versions])
         return [(number, a, b, covered / len(self.templates[number])) for number, own in chains.items()
-                for a, b, _, covered in own if covered >= self.coverage * len(self.templates[number])]
+                for a, b, _, covered, versions in own
+                if covered >= self.coverage * len(self.templates[number]) and versions == len(self.versions[number])]
+
+
+def _version_places(words: list[str]) -> list[int]:
+    """Places of the numbers that follow the word version."""
+    found: list[int] = []
+    for at, word in enumerate(words[1:], 1):
+        if word.isdigit() and (words[at - 1] == "version" or at - 1 in found):
+            found.append(at)
+    return found
 
 
-def _positions(template: list[int], passage: list[int]) -> Iterator[int]:
-    size = len(passage)
-    return (at for at in range(len(template) - size + 1) if template[at:at + size] == passage)
+@functools.lru_cache(maxsize=4)
+def _scanner(phrases: tuple, templates: tuple, least_run: int, most_gap: int, coverage: float) -> Scanner:
+    """A scanner that later tasks of the same Python worker use again."""
+    return Scanner(dict(phrases), list(templates), least_run, most_gap, coverage)
 
 
 SPANS = "array<struct<label:string,start:long,end:long,covered:double>>"
@@ -197,13 +237,14 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tup
     ``n_base`` counts the places of phrases, ``first_word`` and ``last_word`` are
     the first and last of their starts.  ``spans`` holds the template passages:
     runs of at least ``least_run`` words, chained over gaps of up to ``most_gap``
-    words, that cover at least ``coverage`` of the template.  ``score`` is 1 with a
+    words, that cover at least ``coverage`` of the template and, where its label
+    names a version, the version's number.  ``score`` is 1 with a
     phrase, else the best coverage.  Null and empty texts have no words and score 0.
     """
     ship_library(docs.sparkSession)
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scanner = Scanner(phrases, templates, least_run, most_gap, coverage)
+        scanner = _scanner(tuple(phrases.items()), tuple(map(tuple, templates)), least_run, most_gap, coverage)
         for piece in text_batches(frames):
             found = pd.DataFrame([scanner(text) for text in piece["text"].fillna("")])
             found.insert(0, "doc_id", piece["doc_id"].astype("Int64").to_numpy())
