@@ -1,5 +1,6 @@
 """Corpus operators on small rows: brute force, round trips and odd input."""
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -189,3 +190,20 @@ def test_any_part_of_a_licence_is_found_and_versions_must_match():
         found = scanner(f"This tool is licensed under the GNU General Public License, version {version}.")
         assert found["labels"] == f"gpl,gpl-{version}"
     assert scanner("It is licensed under the GNU General Public License, version 1.")["labels"] == "gpl"
+
+
+def test_archive_query_restores_records_and_wrong_headers_fail(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u1", "<p>é</p>"), (2, "u2", "<p>é</p>")], "page_id long, url string, html string")
+    pages.write.parquet(f"file://{tmp_path}/pages.parquet")
+    digests = {r["page_id"]: r["record_digest"] for r in archive.archive_pages(spark, f"file://{tmp_path}").collect()}
+    archive.write_archive(pages, f"file://{tmp_path}/a")
+    records = {r["page_id"]: bytes(r["record"]) for r in archive.restore(spark, f"file://{tmp_path}/a").collect()}
+    assert digests == {n: hashlib.sha256(record).hexdigest() for n, record in records.items()}
+    # Deliberately wrong headers, made up for the test.
+    for name, (pattern, wrong) in {"length": (r"Content-Length: \d+", "Content-Length: 7"), "digest": ("sha1:.", "sha1:1")}.items():
+        folder = f"file://{tmp_path}/{name}"
+        spark.read.parquet(f"file://{tmp_path}/a/payloads").write.parquet(f"{folder}/payloads")
+        headers = spark.read.option("lineSep", archive.RECORD_GAP).text(f"file://{tmp_path}/a/headers")
+        headers.select(F.regexp_replace("value", pattern, wrong)).write.option("lineSep", archive.RECORD_GAP).text(f"{folder}/headers")
+        with pytest.raises(Exception, match="headers do not fit"):
+            archive.restore(spark, folder).select("record").collect()

@@ -47,10 +47,7 @@ def write_archive(pages: DataFrame, folder: str, captured_at: str = "2024-01-01T
     keyed = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("key"))
     first = keyed.groupBy("key").agg(F.min("page_id").alias("first_id"))
 
-    owned = first.withColumnRenamed("key", "owned_key")
-    (keyed.join(owned, (F.col("key") == F.col("owned_key")) & F.col("page_id").eqNullSafe(F.col("first_id")))
-     .groupBy("page_id", "key").agg(F.first("payload").alias("payload"))
-     .select("key", "payload").write.parquet(f"{folder}/payloads"))
+    keyed.groupBy("key").agg(F.first("payload").alias("payload")).write.parquet(f"{folder}/payloads")
 
     narrow = keyed.select("page_id", "url", "key", base32_sha1(F.col("payload")).alias("sha1"),
                           F.octet_length("payload").alias("bytes"))
@@ -85,6 +82,7 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("header", r"^WARC/1\.1\r\nWARC-Type: (\w+)", 1).alias("record_type"),
         field(r"WARC-Refers-To: <urn:page:(-?\d+)>").cast("long").alias("refers_to"),
         field(r"WARC-Payload-Digest: sha1:(\w+)").alias("stated_digest"),
+        field(r"Content-Length: (\d+)").cast("long").alias("stated_length"),
         field(r"WARC-Block-Key: sha256:(\w+)").alias("key"))
 
 
@@ -99,14 +97,24 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archive with its full bytes: headers, payload and the closing blank line."""
+    """Every record of the archive with its full bytes: headers, payload and the closing blank line.
+
+    Reading a record fails where its headers state another digest or length than its content has.
+    """
     gap = F.encode(F.lit("\r\n\r\n"), "UTF-8")
     record = F.concat(F.encode("header", "UTF-8"), gap, F.col("payload"), gap)
-    return read_headers(spark, folder).join(read_payloads(spark, folder), "key").withColumn("record", record)
+    # The content stands between the blank line after the record's own headers and the closing one.
+    own_headers = F.octet_length(F.substring_index("header", "\r\n\r\n", 1))
+    true_header = (F.col("stated_digest").eqNullSafe(F.col("payload_digest"))
+                   & F.col("stated_length").eqNullSafe(F.octet_length(record) - own_headers - 8))
+    wrong = F.raise_error(F.concat(F.lit("headers do not fit the payload: "), "header"))
+    return read_headers(spark, folder).join(read_payloads(spark, folder), "key").withColumn(
+        "record", F.when(true_header, record).otherwise(wrong))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the pages table, read the archive back and describe each record."""
+    """Archive the pages table, read the archive back and describe each record, with the SHA-256 of its full bytes."""
     target = run_folder(spark, "archive")
     write_archive(read_table(spark, folder, "pages"), target)
-    return restore(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return restore(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url",
+                                         F.sha2("record", 256).alias("record_digest"))
