@@ -38,7 +38,8 @@ def test_document_classes_match_all_pairs(spark):
     expected = reached(len(texts), alike)
     assert [found[n] for n in range(len(texts))] == expected
     assert (found[90], found[91], found[None]) == (90, 91, None)
-    assert near_duplicates.keep_one(docs).count() == len(set(expected)) + 3
+    # The row without a doc_id is a copy of another text; the null and the empty text stay.
+    assert near_duplicates.keep_one(docs).count() == len(set(expected)) + 2
     assert near_duplicates.classes(docs.limit(0)).count() == 0
 
 
@@ -99,3 +100,11 @@ def test_links_among_vectors_that_all_point_one_way_are_found(spark):
     found = {r["vec_id"]: r["n_links"] for r in similar_vectors.link_vectors(table, 0.97).collect()}
     assert linked.sum() > 2000
     assert [found[n] for n in range(4000)] == linked.sum(axis=1).tolist()
+
+
+def test_exact_copies_go_with_a_repeated_or_missing_id(spark):
+    one, two, three = (" ".join(f"{w}{n}" for n in range(30)) for w in "abc")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (5, three), (None, three), (6, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, near_duplicates.keep_one(docs).collect()), key=str)
+    assert found == sorted([(1, one), (None, two), (5, three), (6, None), (7, None)], key=str)

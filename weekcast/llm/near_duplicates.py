@@ -262,10 +262,18 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """One document of each class, with its own columns; documents without a doc_id all stay."""
-    dropped = classes(docs, least).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    rows = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_id"))
-    return rows.join(dropped, F.col("_id") == F.col("_dropped"), "left_anti").select("_doc.*")
+    """One document of each class, with its own columns.
+
+    A document without a doc_id goes by a digest of its text, which stands after
+    usual ids, so a copy with a doc_id is kept before it.  Of rows with the same
+    doc_id and text one is kept.
+    """
+    by_text = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    rows = docs.select(F.struct("*").alias("_doc"), F.coalesce("doc_id", by_text).alias("_id"), F.sha2("text", 256).alias("_digest"))
+    named = docs.select(F.coalesce("doc_id", by_text).alias("doc_id"), "text")
+    dropped = classes(named, least).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    kept = rows.join(dropped, F.col("_id") == F.col("_dropped"), "left_anti")
+    return kept.dropDuplicates(["_id", "_digest"]).select("_doc.*")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
