@@ -108,10 +108,14 @@ def test_mix_meets_targets(spark, odd, empty):
 
 
 def test_records_round_trip(spark, odd, empty, tmp_path):
-    assert records.crc32c(b"123456789") == 0xE3069283
-    with pytest.raises(ValueError):
-        import io
-        records.unframe(io.BytesIO(records.frame(b"abcdef")[:-1] + b"?"))
+    # Check values that the checksum's definition publishes, between parts of other sizes.
+    parts = [b"123456789", bytes(32), b"\xff" * 32, bytes(range(32)), b"abcd" * 5000, b"a"]
+    assert records.crc32c(parts)[[0, 1, 2, 3, 5]].tolist() == [0xE3069283, 0x8A9136AA, 0x62A8AB43, 0x46DD794E, 0xC1D04330]
+    framed = records.frame(parts)
+    assert records.unframe(framed) == parts
+    for damaged in (framed[4][:-1] + b"?", b"?" + framed[4][1:], framed[4][:-30], b""):
+        with pytest.raises(ValueError):
+            records.unframe([*framed, damaged])
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -138,6 +142,20 @@ def test_chunks_encode_like_the_libraries():
         assert np.frombuffer(by_byte, np.uint16).tolist() == tokenizer.encode(text).ids
 
 
+def test_chunk_table_stays_under_its_bound():
+    table = pieces.text_encoder(pieces.default_model())
+    model = pieces.load_model(pieces.default_model())
+    table.most_bytes, most = 200_000, 0
+    rng = np.random.default_rng(8)
+    for _ in range(30):
+        # Long texts without blanks, and new short words in each round.
+        texts = ["".join(chr(c) for c in rng.integers(0x4E00, 0x9000, 2000)) for _ in range(5)] + [" ".join(map(str, rng.integers(0, 10**9, 200)))]
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in table(texts)] == model.encode(texts)
+        most = max(most, sum(table.ENTRY + len(k) + len(v) for k, v in table.known.items()))
+        assert max(map(len, table.known)) <= table.longest
+    assert most <= 300_000
+
+
 def test_pieces_decode_to_the_text(odd, empty):
     tokens = pieces.tokenize(odd, pieces.default_model(), odd.columns)
     for r in tokens.select("doc.text", "ids", pieces.decode(F.col("ids"), pieces.default_model()).alias("back")).collect():

@@ -40,22 +40,46 @@ def text_batches(frames: Iterator[pd.DataFrame], column: str = "text", chars: in
 class ChunkTable:
     """Ids of texts put together from distinct chunks, each of which ``segment`` encodes once.
 
-    Encoded chunks are remembered up to a bound; past it the table starts anew,
-    and chunks that return are encoded again.
+    Encoded chunks are remembered up to a bound in bytes; past it the table starts
+    anew, and chunks that return are encoded again.  Chunks above ``longest``
+    characters rarely return and are forgotten after their batch.  A table lives as
+    long as its task.
     """
 
+    #: Bytes that Python needs for an entry besides its characters and ids.
+    ENTRY = 200
+
     def __init__(self, split: Callable[[str], list[str]], segment: Callable[[list[str]], Iterable[bytes]],
-                 remembered: int = 800_000):
-        self.split, self.segment, self.remembered, self.known = split, segment, remembered, {}
+                 most_bytes: int = 64_000_000, longest: int = 40):
+        self.split, self.segment, self.most_bytes, self.longest = split, segment, most_bytes, longest
+        self.known, self.held = {}, 0
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         chunks = [self.split(text) for text in texts]
-        wanted = set().union(*chunks)
-        if len(self.known) > self.remembered:
-            self.known = {}
-        new = [chunk for chunk in wanted if chunk not in self.known]
+        if self.held > self.most_bytes:
+            self.known, self.held = {}, 0
+        new = [chunk for chunk in set().union(*chunks) if chunk not in self.known]
         self.known.update(zip(new, self.segment(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, found)) for found in chunks]
+        found = [b"".join(map(self.known.__getitem__, parts)) for parts in chunks]
+        for chunk in new:
+            if len(chunk) > self.longest:
+                del self.known[chunk]
+            else:
+                self.held += self.ENTRY + len(chunk) + len(self.known[chunk])
+        return found
+
+
+def text_groups(texts: Iterable[str], chars: int = 1_000_000) -> Iterator[list[str]]:
+    """Texts in lists of about ``chars`` characters, or a single longer text."""
+    group, held = [], 0
+    for text in texts:
+        if group and held + len(text) > chars:
+            yield group
+            group, held = [], 0
+        group.append(text)
+        held += len(text)
+    if group:
+        yield group
 
 
 def running_total(df: DataFrame, order: list[Column], value: str, before: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_library
-from .common import ChunkTable, computed_once, read_table
+from .common import ChunkTable, computed_once, read_table, text_groups
 
 MARKER = "▁"
 
@@ -30,11 +30,16 @@ CHUNK = re.compile(r" +[^ ]*")
 
 
 @functools.cache
-def text_encoder(path: str) -> ChunkTable:
-    """A table that gives the ids of whole texts as 32-bit numbers; a Python worker keeps it between tasks."""
+def load_model(path: str):
+    """The model; a Python worker keeps it between tasks."""
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=path)
+    return SentencePieceProcessor(model_file=path)
+
+
+def text_encoder(path: str) -> ChunkTable:
+    """A table that gives the ids of whole texts as 32-bit numbers."""
+    model = load_model(path)
     crosses = re.compile(f"[^{MARKER}]{MARKER}")
     pieces = map(model.id_to_piece, range(model.get_piece_size()))
     # A model that rewrites characters or joins words segments whole texts.
@@ -47,8 +52,10 @@ def text_encoder(path: str) -> ChunkTable:
 
     def segment(chunks: list[str]) -> Iterator[bytes]:
         # The model itself adds the first blank of a text.  A lone blank, which ends a text, is a piece of its own.
-        for chunk, ids in zip(chunks, model.encode([c[1:] for c in chunks], num_threads=1), strict=True):
-            yield array("i", ids or [model.piece_to_id(MARKER)]).tobytes()
+        for start in range(0, len(chunks), 10_000):
+            some = chunks[start:start + 10_000]
+            for ids in model.encode([c[1:] for c in some], num_threads=1):
+                yield array("i", ids or [model.piece_to_id(MARKER)]).tobytes()
 
     return ChunkTable(split, segment)
 
@@ -59,8 +66,7 @@ def encode(text: Column, model_path: str) -> Column:
     def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = text_encoder(model_path)
         for texts in batches:
-            found = [ids for at in range(0, len(texts), 500)
-                     for ids in table([text or "" for text in texts[at:at + 500].to_pylist()])]
+            found = [ids for group in text_groups(text.as_py() or "" for text in texts) for ids in table(group)]
             ends = np.cumsum([0, *map(len, found)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
 
@@ -71,9 +77,7 @@ def decode(ids: Column, model_path: str) -> Column:
     """The text of an array of piece ids."""
     @F.arrow_udf("string")
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=model_path)
+        model = load_model(model_path)
         for rows in batches:
             yield pa.array([model.decode(row.values.to_pylist()) if row.is_valid else None for row in rows], pa.string())
 

@@ -63,38 +63,52 @@ def _shifted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 BYTE_TABLE, SHIFTS = _tables()
 
 
-def crc32c(data: bytes) -> int:
-    """CRC-32C of at least 4 bytes: blocks are looked up together and folded in pairs."""
-    padded = np.zeros(-(-len(data) // BLOCK) * BLOCK, dtype=np.uint8)
-    padded[-len(data):] = np.frombuffer(data, dtype=np.uint8)
-    padded[-len(data):][:4] ^= 0xFF
-    sums = np.bitwise_xor.reduce(BYTE_TABLE[np.arange(BLOCK), padded.reshape(-1, BLOCK)], axis=1)
-    for shift in SHIFTS:
-        if len(sums) == 1:
-            break
-        if len(sums) % 2:
-            sums = np.concatenate([np.zeros(1, dtype=np.uint32), sums])
-        sums = _shifted(shift, sums[::2]) ^ sums[1::2]
-    return int(sums[0]) ^ 0xFFFFFFFF
-
-
-def masked(data: bytes) -> bytes:
-    value = crc32c(data)
-    return ((((value >> 15) | (value << 17)) + MASK) & 0xFFFFFFFF).to_bytes(4, "little")
-
-
-def frame(payload: bytes) -> bytes:
-    length = len(payload).to_bytes(8, "little")
-    return length + masked(length) + payload + masked(payload)
-
-
-def unframe(source) -> bytes:
-    """The payload of the record that starts at the file's position; a damaged record raises an error."""
-    length, check = source.read(8), source.read(4)
-    payload = source.read(int.from_bytes(length, "little")) if check == masked(length) else None
-    if payload is None or source.read(4) != masked(payload):
+def crc32c(parts: list[bytes]) -> np.ndarray:
+    """CRC-32C of each part, none of them empty.
+
+    Parts are padded to whole blocks in front.  All blocks are looked up together,
+    each sum is moved to its part's end by powers of two, and the sums are folded.
+    """
+    sizes = np.array([len(part) for part in parts])
+    blocks = -(-sizes // BLOCK)
+    ends = np.cumsum(blocks) * BLOCK
+    padded = np.frombuffer(b"".join(piece for part, n in zip(parts, blocks, strict=True)
+                                    for piece in (bytes(n * BLOCK - len(part)), part)), dtype=np.uint8).copy()
+    # The sum starts with 32 ones, which fall on the first 4 bytes; what a shorter part leaves of them is added at the end.
+    padded[((ends - sizes)[:, None] + np.arange(4))[np.arange(4) < sizes[:, None]]] ^= 0xFF
+    left = np.uint64(0xFFFFFFFF) >> (8 * np.minimum(sizes, 4)).astype(np.uint64)
+    table, rows = BYTE_TABLE.ravel(), padded.reshape(-1, BLOCK)
+    sums = np.zeros(len(rows), dtype=np.uint32)
+    for place in range(BLOCK):
+        sums ^= table[rows[:, place] + np.intp(256 * place)]
+    behind = np.repeat(np.cumsum(blocks), blocks) - 1 - np.arange(len(rows))
+    for power in range(int(blocks.max()).bit_length()):
+        moved = (behind >> power & 1).astype(bool)
+        sums[moved] = _shifted(SHIFTS[power], sums[moved])
+    return np.bitwise_xor.reduceat(sums, np.cumsum(blocks) - blocks) ^ left.astype(np.uint32) ^ np.uint32(0xFFFFFFFF)
+
+
+def masked(parts: list[bytes]) -> list[bytes]:
+    """The checksum of each part as it stands in a record."""
+    if not parts:
+        return []
+    values = crc32c(parts)
+    stored = ((values >> 15 | values << 17) + np.uint32(MASK)).astype("<u4").tobytes()
+    return [stored[at:at + 4] for at in range(0, len(stored), 4)]
+
+
+def frame(payloads: list[bytes]) -> list[bytes]:
+    """Each payload as a record."""
+    lengths = [len(payload).to_bytes(8, "little") for payload in payloads]
+    return [b"".join(fields) for fields in zip(lengths, masked(lengths), payloads, masked(payloads), strict=True)]
+
+
+def unframe(records: list[bytes]) -> list[bytes]:
+    """The payload of each record; a damaged record raises an error."""
+    payloads = [record[12:-4] for record in records]
+    if any(len(record) < 17 for record in records) or frame(payloads) != records:
         raise ValueError("damaged record")
-    return payload
+    return payloads
 
 
 def _byte_letters() -> dict[int, str]:
@@ -104,12 +118,17 @@ def _byte_letters() -> dict[int, str]:
 
 
 @functools.cache
-def text_encoder(path: str) -> tuple[ChunkTable, int]:
-    """A table that gives the ids of whole texts as bytes, and its bytes per id; a Python worker keeps it between tasks."""
+def load_tokenizer(path: str):
+    """The tokenizer; a Python worker keeps it between tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    tokenizer, letters = Tokenizer.from_file(path), _byte_letters()
+    return Tokenizer.from_file(path)
+
+
+def text_encoder(path: str) -> tuple[ChunkTable, int]:
+    """A table that gives the ids of whole texts as bytes, and its bytes per id."""
+    tokenizer, letters = load_tokenizer(path), _byte_letters()
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def segment(chunks: list[str]) -> Iterator[bytes]:
@@ -125,6 +144,12 @@ def text_encoder(path: str) -> tuple[ChunkTable, int]:
     return ChunkTable(CHUNK.findall, segment), width
 
 
+#: Where each record stands: its file, offset and size in bytes, and bytes per id.
+INDEX = "doc_id long, file string, width int, offset long, size long, n_tokens long"
+#: Bytes of records that a task reads back, and that it holds at once.
+TASK_BYTES, HELD_BYTES = 16_000_000, 4_000_000
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Encode documents (doc_id, text) and write them in ascending doc_id order under ``folder``.
 
@@ -142,16 +167,15 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         end = end_id.to_bytes(width, "little")
         with store.open_output_stream(f"{root}/records/{name}") as out:
             for piece in text_batches(frames):
-                rows = []
-                for doc_id, ids in zip(piece["doc_id"], encode(piece["text"].fillna("").tolist()), strict=True):
-                    record = frame(ids + end)
-                    out.write(record)
-                    rows.append((doc_id, name, width, offset, (len(ids) + len(end)) // width))
-                    offset += len(record)
-                yield pd.DataFrame(rows, columns=["doc_id", "file", "width", "offset", "n_tokens"]).astype({"doc_id": "Int64"})
+                records = frame([ids + end for ids in encode(piece["text"].fillna("").tolist())])
+                out.write(b"".join(records))
+                sizes = np.array([len(record) for record in records])
+                yield pd.DataFrame({"doc_id": piece["doc_id"].astype("Int64").to_numpy(), "file": name, "width": width,
+                                    "offset": offset + np.cumsum(sizes) - sizes, "size": sizes, "n_tokens": (sizes - 16) // width})
+                offset += int(sizes.sum())
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    ordered.mapInPandas(write, "doc_id long, file string, width int, offset long, n_tokens long").write.parquet(f"{folder}/index")
+    ordered.mapInPandas(write, INDEX).write.parquet(f"{folder}/index")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,16 +196,19 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         store, root = pyarrow.fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
         for piece in frames:
             for name, rows in piece.groupby("file", sort=False):
-                found = []
                 with store.open_input_file(f"{root}/records/{name}") as source:
-                    for doc_id, start, offset, width in zip(rows["doc_id"], rows["start"], rows["offset"], rows["width"], strict=True):
-                        source.seek(offset)
-                        ids = np.frombuffer(unframe(source), dtype=f"<u{width}").astype("<u4")
-                        found.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
-                yield pd.DataFrame(found, columns=["doc_id", "start", "n_tokens", "ids_crc32"]).astype({"doc_id": "Int64"})
-
-    rows = placed.select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "file", "offset", "width")
-    return rows.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+                    for _, some in rows.groupby(rows["size"].cumsum() // HELD_BYTES):
+                        payloads = unframe([source.read_at(size, at) for size, at in zip(some["size"], some["offset"], strict=True)])
+                        ids = [np.frombuffer(payload, dtype=f"<u{width}").astype("<u4")
+                               for payload, width in zip(payloads, some["width"], strict=True)]
+                        yield pd.DataFrame({"doc_id": some["doc_id"].astype("Int64").to_numpy(), "start": some["start"].to_numpy(),
+                                            "n_tokens": list(map(len, ids)), "ids_crc32": [zlib.crc32(found) for found in ids]})
+
+    # Tasks are dealt by the bytes of the records, since the index alone is small.
+    tasks = 1 + (index.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES
+    rows = placed.select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "file", "offset", "size", "width")
+    dealt = rows.repartition(tasks, "file", F.floor(F.col("offset") / TASK_BYTES)).sortWithinPartitions("file", "offset")
+    return dealt.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_records(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
