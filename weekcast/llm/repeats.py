@@ -16,7 +16,7 @@ last into single windows, which need no comparison at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -31,7 +31,7 @@ from .common import read_table
 #: Bytes of an anchor, and windows per run in the finer cuts of crowded anchors.
 ANCHOR, FINER = 128, (16, 1)
 #: Windows cut at once, bytes whose suffixes are sorted at once, and bytes of different runs from which an anchor is crowded.
-PIECE, SORTED, CROWDED = 1 << 20, 1 << 20, 4_000_000
+PIECE, SORTED, CROWDED = 1 << 20, 60_000, 500_000
 PLACE = ["doc", "text_id", "start"]
 
 
@@ -134,46 +134,49 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _with_parts(docs: DataFrame, runs: DataFrame, columns: list[str]) -> DataFrame:
-    """Documents that hold any of the runs, with those runs as an array."""
-    held = materialize(runs.groupBy("doc", "text_id").agg(F.collect_list(F.struct(*columns)).alias("parts")), "parts")
-    return docs.join(held, ["doc", "text_id"])
+    """Documents that hold any of the runs, with the columns of those runs as arrays."""
+    held = runs.groupBy("doc", "text_id").agg(F.collect_list(F.struct(*columns)).alias("parts"))
+    return docs.join(materialize(held.select("doc", "text_id", *[F.col(f"parts.{c}").alias(c) for c in columns]), "parts"), ["doc", "text_id"])
+
+
+def _frames(rows: Iterator[tuple], columns: list[str], weight: Callable[[tuple], int], most: int) -> Iterator[pd.DataFrame]:
+    """Rows in frames of about ``most`` in weight."""
+    held, weighed = [], 0
+    for row in rows:
+        held.append(row)
+        weighed += weight(row)
+        if weighed >= most:
+            yield pd.DataFrame(held, columns=columns)
+            held, weighed = [], 0
+    yield pd.DataFrame(held, columns=columns)
 
 
 def _cut_all(texts: DataFrame, length: int, anchor: int, width: int) -> DataFrame:
-    """Runs of whole texts, or of their ``parts``."""
-    def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of whole texts, or of their stretches at ``start`` with ``size`` windows."""
+    def runs(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for frame in frames:
-            for doc, text_id, text, parts in zip(frame["doc"], frame["text_id"], frame["text"], frame["parts"], strict=True):
+            for doc, text_id, text, starts, sizes in frame[["doc", "text_id", "text", "start", "size"]].itertuples(index=False):
                 data = text.encode()
-                spans = [(0, len(data))] if parts is None else [(p["start"], p["start"] + p["size"] + length - 1) for p in parts]
+                spans = [(0, len(data))] if starts is None else zip(starts.tolist(), (starts + sizes + length - 1).tolist(), strict=True)
                 for start, end in spans:
-                    found = pd.DataFrame(cut(data[start:end], length, anchor, width), columns=["start", "size", "core", "digest"])
-                    if len(found):
-                        found["start"] += start
-                        yield found.assign(doc=doc, text_id=text_id)
-
-    def joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, rows = [], 0
-        for found in runs(frames):
-            held.append(found)
-            rows += len(found)
-            if rows > 50_000:
-                yield pd.concat(held)
-                held, rows = [], 0
-        if held:
-            yield pd.concat(held)
+                    for at, size, core, digest in cut(data[start:end], length, anchor, width):
+                        yield doc, text_id, start + at, size, core, digest
 
-    return texts.mapInPandas(joined, "doc long, text_id long, start int, size int, core long, digest long")
+    columns = ["doc", "text_id", "start", "size", "core", "digest"]
+    return texts.mapInPandas(lambda frames: _frames(runs(frames), columns, lambda row: 1, 50_000),
+                             "doc long, text_id long, start int, size int, core long, digest long")
 
 
 def _compare(slices: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """Repeated stretches of different runs that share a core: (core, digest, from, to, first)."""
-    def texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["core", "digest", "times", "start", "size"]
+
+    def texts(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for frame in frames:
-            for doc, text_id, text, parts in zip(frame["doc"], frame["text_id"], frame["text"], frame["parts"], strict=True):
-                data, rows = text.encode(), pd.DataFrame([p if isinstance(p, dict) else p.asDict() for p in parts])
-                rows["run"] = [data[s:s + n + length - 1] for s, n in zip(rows["start"], rows["size"], strict=True)]
-                yield rows.drop(columns="size").assign(doc=doc, text_id=text_id)
+            for doc, text_id, text, *parts in frame[["doc", "text_id", "text", *names]].itertuples(index=False):
+                data = text.encode()
+                for core, digest, times, start, size in zip(*[part.tolist() for part in parts], strict=True):
+                    yield core, digest, times, start, data[start:start + size + length - 1], doc, text_id
 
     def factors(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(PLACE).drop_duplicates(["core", "digest"])
@@ -186,21 +189,21 @@ def _compare(slices: DataFrame, docs: DataFrame, length: int) -> DataFrame:
         kept = None
         for frame in frames:
             rows = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
-            while True:
-                # Whole cores up to the bytes to sort at once; the last core may go on in the next frame.
-                ends = np.flatnonzero(np.r_[rows["core"].to_numpy()[1:] != rows["core"].to_numpy()[:-1], False]) + 1
-                held = rows["run"].str.len().cumsum().to_numpy()
-                if not len(ends) or held[-1] < SORTED:
-                    break
-                end = ends[max(0, np.searchsorted(held[ends - 1], SORTED) - 1)]
-                yield factors(rows.iloc[:end])
-                rows = rows.iloc[end:].reset_index(drop=True)
-            kept = rows
+            # Whole cores in groups of about the bytes to sort at once; the last core may go on in the next frame.
+            cores = rows["core"].to_numpy()
+            ends = np.flatnonzero(cores[1:] != cores[:-1]) + 1
+            group = rows["run"].str.len().cumsum().to_numpy()[ends - 1] // SORTED
+            start = 0
+            for end in ends[np.flatnonzero(np.diff(group, append=-1))].tolist():
+                yield factors(rows.iloc[start:end])
+                start = end
+            kept = rows.iloc[start:]
         if kept is not None and len(kept):
             yield factors(kept)
 
-    held = _with_parts(docs, slices, ["core", "digest", "times", "start", "size"]).mapInPandas(
-        texts, "core long, digest long, times long, start int, run binary, doc long, text_id long")
+    columns = ["core", "digest", "times", "start", "run", "doc", "text_id"]
+    held = _with_parts(docs, slices, names).mapInPandas(lambda frames: _frames(texts(frames), columns, lambda row: len(row[4]), 4_000_000),
+                                                        "core long, digest long, times long, start int, run binary, doc long, text_id long")
     found = held.repartition("core").sortWithinPartitions("core").mapInPandas(
         compare, "core long, digest long, from int, to int, first_doc long, first_text long, first_start int")
     first = F.struct(*[F.col(c).alias(p) for c, p in zip(("first_doc", "first_text", "first_start"), PLACE, strict=True)])
@@ -212,7 +215,7 @@ def repeated_stretches(docs: DataFrame, length: int, anchor: int = ANCHOR, crowd
 
     ``docs`` are (doc, text_id, text).  A stretch ``is_first`` if no equal one stands earlier.
     """
-    found, texts = [], docs.withColumn("parts", F.lit(None).cast("array<struct<start:int,size:int>>"))
+    found, texts = [], docs.selectExpr("*", "cast(null as array<int>) start", "cast(null as array<int>) size")
     for width in (length - anchor + 1, *FINER):
         runs = materialize(_cut_all(texts, length, anchor, width), "runs")
         cores = runs.groupBy("core").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed")).where("n > 1")
@@ -242,17 +245,18 @@ def _merge(stretches: DataFrame, length: int, keep_first: bool) -> DataFrame:
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             spans = []
-            for rows in frame["stretches"]:
-                remove = np.zeros(max(r["start"] + r["windows"] for r in rows) + length, dtype=bool)
-                for keeps in (False, True) if keep_first else (False,):
-                    for r in rows:
-                        if not keep_first or r["is_first"] == keeps:
-                            remove[r["start"]:r["start"] + r["windows"] + length - 1] = not keeps
-                edges = np.flatnonzero(np.diff(np.r_[False, remove]))
-                spans.append([{"start": int(a), "size": int(b - a)} for a, b in zip(edges[::2], edges[1::2], strict=True)])
+            for starts, windows, first in zip(frame["start"], frame["windows"], frame["is_first"], strict=True):
+                remove = np.zeros((starts + windows).max() + length, dtype=bool)
+                order = np.argsort(first, kind="stable") if keep_first else range(len(starts))
+                for n in order:
+                    remove[starts[n]:starts[n] + windows[n] + length - 1] = not (keep_first and first[n])
+                edges = np.flatnonzero(np.diff(np.r_[False, remove])).tolist()
+                spans.append([{"start": a, "size": b - a} for a, b in zip(edges[::2], edges[1::2], strict=True)])
             yield frame[["doc", "text_id"]].assign(spans=spans)
 
-    held = stretches.groupBy("doc", "text_id").agg(F.collect_list(F.struct("start", "windows", "is_first")).alias("stretches"))
+    columns = ["start", "windows", "is_first"]
+    held = stretches.groupBy("doc", "text_id").agg(F.collect_list(F.struct(*columns)).alias("held"))
+    held = held.select("doc", "text_id", *[F.col(f"held.{c}").alias(c) for c in columns])
     return held.mapInPandas(merge, "doc long, text_id long, spans array<struct<start:int,size:int>>")
 
 
