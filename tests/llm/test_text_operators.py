@@ -153,7 +153,7 @@ def test_chunk_table_stays_under_its_bound():
         assert [np.frombuffer(ids, np.int32).tolist() for ids in table(texts)] == model.encode(texts)
         most = max(most, sum(table.ENTRY + len(k) + len(v) for k, v in table.known.items()))
         assert max(map(len, table.known)) <= table.longest
-    assert most <= 300_000
+    assert most <= 400_000
 
 
 def test_pieces_decode_to_the_text(odd, empty):

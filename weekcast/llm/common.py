@@ -29,7 +29,7 @@ def computed_once(df: DataFrame, carry: list[Column], **values: Column) -> DataF
     return df.select(F.inline(F.array(row)))
 
 
-def text_batches(frames: Iterator[pd.DataFrame], column: str = "text", chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
+def text_batches(frames: Iterator[pd.DataFrame], column: str = "text", chars: int = 500_000) -> Iterator[pd.DataFrame]:
     """Cut incoming frames so that each piece holds about ``chars`` characters, or a single longer text."""
     for frame in frames:
         sizes = frame[column].str.len().fillna(0).cumsum() // chars
@@ -47,7 +47,7 @@ class ChunkTable:
     """
 
     #: Bytes that Python needs for an entry besides its characters and ids.
-    ENTRY = 200
+    ENTRY = 160
 
     def __init__(self, split: Callable[[str], list[str]], segment: Callable[[list[str]], Iterable[bytes]],
                  most_bytes: int = 64_000_000, longest: int = 40):
@@ -61,11 +61,10 @@ class ChunkTable:
         new = [chunk for chunk in set().union(*chunks) if chunk not in self.known]
         self.known.update(zip(new, self.segment(new), strict=True))
         found = [b"".join(map(self.known.__getitem__, parts)) for parts in chunks]
-        for chunk in new:
-            if len(chunk) > self.longest:
-                del self.known[chunk]
-            else:
-                self.held += self.ENTRY + len(chunk) + len(self.known[chunk])
+        for chunk in [chunk for chunk in new if len(chunk) > self.longest]:
+            del self.known[chunk]
+        # A chunk has at most as many ids as bytes.
+        self.held += len(new) * (self.ENTRY + self.longest)
         return found
 
 

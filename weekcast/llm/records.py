@@ -14,7 +14,6 @@ import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,16 +129,25 @@ def text_encoder(path: str) -> tuple[ChunkTable, int]:
     """A table that gives the ids of whole texts as bytes, and its bytes per id."""
     tokenizer, letters = load_tokenizer(path), _byte_letters()
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    dtype, line_end, tokenize = f"<u{width}", tokenizer.token_to_id(letters[10]), tokenizer.model.tokenize
+
+    def plain_ids(words: list[str]) -> Iterator[bytes]:
+        # No piece joins a line end with a letter, so many words, one per line, are encoded at a time.
+        for start in range(0, len(words), 400):
+            lines = "\n".join([*words[start:start + 400], ""]).encode().decode("latin-1").translate(letters)
+            ids = np.array([piece.id for piece in tokenize(lines)], dtype=dtype)
+            data, begin = ids.tobytes(), 0
+            for end in (np.flatnonzero(ids == line_end) * width).tolist():
+                yield data[begin:end]
+                begin = end + width
 
     def segment(chunks: list[str]) -> Iterator[bytes]:
-        others = [c for c in chunks if not PLAIN.fullmatch(c)]
-        encoded = dict(zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True))
-        for chunk in chunks:
-            if chunk in encoded:
-                ids = encoded[chunk].ids
-            else:
-                ids = [t.id for t in tokenizer.model.tokenize(chunk.encode().decode("latin-1").translate(letters))]
-            yield array("H" if width == 2 else "I", ids).tobytes()
+        plain = [chunk for chunk in chunks if PLAIN.fullmatch(chunk)]
+        known = dict(zip(plain, plain_ids(plain), strict=True))
+        others = [chunk for chunk in chunks if chunk not in known]
+        for chunk, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[chunk] = np.array(found.ids, dtype=dtype).tobytes()
+        return map(known.__getitem__, chunks)
 
     return ChunkTable(CHUNK.findall, segment), width
 
@@ -166,7 +174,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         (encode, width), name, offset = text_encoder(tokenizer_path), f"{uuid.uuid4().hex}.rec", 0
         end = end_id.to_bytes(width, "little")
         with store.open_output_stream(f"{root}/records/{name}") as out:
-            for piece in text_batches(frames):
+            for piece in text_batches(frames, chars=2_000_000):
                 records = frame([ids + end for ids in encode(piece["text"].fillna("").tolist())])
                 out.write(b"".join(records))
                 sizes = np.array([len(record) for record in records])
