@@ -144,6 +144,34 @@ def stand_in_base_forecasts(
     return base.join(actual, ["unique_id", "ds"], "left").select("unique_id", "level", "ds", "yhat", "y")
 
 
+def rolling_base_forecasts(series: DataFrame, origins, horizon: int = 8, leaf_weeks: int = 26, store_weeks: int = 8,
+                           season_days: int = 364) -> DataFrame:
+    """The simple base forecasts at several origins: (Round_Date, unique_id, level, ds, yhat, y).
+
+    Every origin is a sum of its own over each node's weeks, so one aggregation serves all of them.
+    """
+    y0 = F.coalesce("y", F.lit(0.0))
+    weeks = F.when(F.col("level") == LEVEL_LEAF, leaf_weeks).otherwise(store_weeks)
+
+    def at(origin):
+        day = F.lit(as_date(origin))
+        inside = (F.col("ds") <= day) & (F.date_diff(day, F.col("ds")) < 7 * F.col("weeks"))
+        return F.struct(day.alias("Round_Date"), (F.sum(F.when(inside, y0).otherwise(0.0)) / F.first("weeks")).alias("yhat"),
+                        (F.min("ds") <= day).alias("seen"))
+
+    nodes = (series.where(F.col("level") != LEVEL_TOTAL).withColumn("weeks", weeks).groupBy("unique_id", "level")
+             .agg(F.array(*[at(o) for o in origins]).alias("origins")).select("unique_id", "level", F.inline("origins")).where("seen"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
+    ds = F.date_add("Round_Date", F.col("h") * 7).alias("ds")
+    lower = nodes.select("Round_Date", "unique_id", "level", "yhat", ahead).select("Round_Date", "unique_id", "level", ds, "yhat")
+    weeks_ahead = series.sparkSession.createDataFrame([(as_date(o),) for o in origins], "Round_Date date").select("Round_Date", ahead).select("Round_Date", ds)
+    season = series.where(F.col("level") == LEVEL_TOTAL).select(F.date_add("ds", season_days).alias("ds"), y0.alias("yhat"))
+    total = weeks_ahead.join(season, "ds", "left").select(
+        "Round_Date", F.lit("Total").alias("unique_id"), F.lit(LEVEL_TOTAL).alias("level"), "ds", F.coalesce("yhat", F.lit(0.0)).alias("yhat"))
+    return lower.unionByName(total).join(series.select("unique_id", "ds", "y"), ["unique_id", "ds"], "left").select(
+        "Round_Date", "unique_id", "level", "ds", "yhat", "y")
+
+
 def rollup_leaf_forecasts(forecasts: DataFrame, value_cols=("yhat", "y")) -> DataFrame:
     """Sum leaf forecasts and actuals to their store for each target week.
 

@@ -7,6 +7,7 @@ under the shared work root first and return what was written.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
@@ -195,6 +196,21 @@ def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def backtest_origins(last=BACKTEST, n: int = 14, weeks: int = H) -> list[dt.date]:
+    """``n`` origins, ``weeks`` apart, the last one first."""
+    return [last - dt.timedelta(weeks=weeks * k) for k in range(n)]
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each reconciliation method wins at each level, over fourteen past origins in one plan."""
+    series = sinks.write_and_read(load_hierarchy(spark, data_dir), "series")
+    base = sinks.write_and_read(hierarchy.rolling_base_forecasts(series, backtest_origins(), H), "rolling_base")
+    # Each origin is reconciled for itself: its date is part of the key.
+    keyed = base.withColumn("ds", F.struct("Round_Date", "ds"))
+    reconciled = reconcile.reconcile_all(keyed).select("ds.Round_Date", "level", "method", "yhat", "y")
+    return metrics.method_reliability(sinks.write_and_read(metrics.score_origins(reconciled), "origin_scores"))
+
+
 # ---------------------------------------------------------------- logged runs
 
 
@@ -510,7 +526,8 @@ def search_stores(sw: DataFrame, data_dir: str, learner: str = "EN", n_candidate
 def refit_stores(sw: DataFrame, data_dir: str, learner: str = "EN") -> DataFrame:
     """Refit the store models on all of ``sw`` with their saved parameters and forecast from the future origin.
 
-    Searches first where no parameters are saved yet.
+    Searches first where no parameters are saved yet.  Stores without saved
+    parameters, such as those opened since the search, get no forecast.
     """
     spark = sw.sparkSession
     path = stable_folder(spark, f"best_params/{learner}", data_dir)
@@ -519,6 +536,7 @@ def refit_stores(sw: DataFrame, data_dir: str, learner: str = "EN") -> DataFrame
     saved = versioned.read_version(spark, path, versioned.versions(spark, path)[-1])
     lags, positions = _direct_inputs(sw, FUTURE)
     fitted = direct.complete_stores(direct.refit_direct(lags, positions, saved, learner, DEFAULT_SPEC.seed), sw, FUTURE, H)
+    fitted = fitted.join(saved, ["Store", "Horizon"], "left_semi")
     out = fitted.select(F.lit(learner).alias("model"), F.lit(FUTURE).alias("Round_Date"), "Horizon", "Date", "Store",
                         F.lit(None).cast("double").alias("Weekly_Sales"), "Predictions")
     return sinks.write_and_read(out, f"store_future_{learner}")
