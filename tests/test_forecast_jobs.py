@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from weekcast.operators import direct, features, metrics, tuning
+from weekcast.operators import direct, features, global_model, metrics, tuning
 from weekcast.plans import jobs, pipeline
 from weekcast.sources import sinks
 
@@ -22,6 +22,15 @@ def test_leaf_bands_are_ordered_and_repeat(spark, sf001):
     assert fut.count() == a.count() and fut.filter("p_20 > p_80").count() == 0
 
 
+def test_paths_are_summarised_like_percentiles(spark):
+    rng = np.random.default_rng(5)
+    paths = rng.normal(1, 2, size=(3, 100, 8))
+    rows = spark.createDataFrame([(f"1_{n}", 10.0, p.tolist()) for n, p in enumerate(paths)], "key_Store_Dept string, scale double, paths array<array<double>>")
+    found = global_model.summarize_paths(rows, jobs.BACKTEST).orderBy("key_Store_Dept", "Date").toPandas()
+    expected = np.maximum(0, 10 * np.stack([paths.mean(axis=1), *np.percentile(paths, [20, 80], axis=1)]))
+    assert np.allclose(found[["Predictions", "p_20", "p_80"]].to_numpy().T, expected.reshape(3, -1))
+
+
 def test_elastic_net_search_and_refit_law(spark, sf001):
     out = jobs.forecast_elastic_net(spark, sf001)
     rows = out.toPandas()
@@ -86,6 +95,11 @@ def test_every_store_is_forecast_from_the_origin(spark, tmp_path):
     mean = np.mean([r["Weekly_Sales"] for r in rows if r["Store"] == 2])
     assert np.allclose(out.loc[out["Store"] == 2, "Predictions"], mean)
 
+    # A store opened after the search has no saved parameters and gets no forecast.
+    new = [{**rows[-1], "Store": 5, "Date": day.date()} for day in pd.date_range("2024-01-05", str(jobs.FUTURE), freq="7D")]
+    ahead = jobs.refit_stores(spark.createDataFrame(pd.DataFrame(rows + new)), str(tmp_path)).toPandas()
+    assert set(ahead["Store"]) == {1, 2, 3, 4} and len(ahead) == 32
+
 
 def test_fold_schemes_agree_at_horizon_one_and_scaling_carries_through():
     rng = np.random.default_rng(8)

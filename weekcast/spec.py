@@ -19,6 +19,9 @@ COVARIATES = (
 )
 MARKDOWNS = ("MarkDown1", "MarkDown2", "MarkDown3", "MarkDown4", "MarkDown5")
 
+# ISO weeks that hold a holiday.
+HOLIDAY_WEEKS = (6, 36, 47, 52)
+
 # Store-week columns used as model inputs: the target, the covariates and the holiday flag.
 SERIES_COLUMNS = ("Weekly_Sales",) + COVARIATES + ("IsHoliday",)
 # The same plus the two store attributes, as used by the correlation and constant-column reports.
