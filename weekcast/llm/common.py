@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.plan import materialize
+from ..session import ship_library
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,6 +19,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def prepare(spark: SparkSession, batch: str = "4m") -> None:
+    """Ship the library to the executors, and bound the bytes of a batch that a Python worker holds.
+
+    The bound is a setting of the session.  Without it a batch has 10,000 rows, however long their texts are.
+    """
+    ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", batch)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
@@ -29,7 +39,7 @@ def computed_once(df: DataFrame, carry: list[Column], **values: Column) -> DataF
     return df.select(F.inline(F.array(row)))
 
 
-def text_batches(frames: Iterator[pd.DataFrame], column: str = "text", chars: int = 500_000) -> Iterator[pd.DataFrame]:
+def text_batches(frames: Iterator[pd.DataFrame], column: str = "text", chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """Cut incoming frames so that each piece holds about ``chars`` characters, or a single longer text."""
     for frame in frames:
         sizes = frame[column].str.len().fillna(0).cumsum() // chars
@@ -38,18 +48,17 @@ def text_batches(frames: Iterator[pd.DataFrame], column: str = "text", chars: in
 
 
 class ChunkTable:
-    """Ids of texts put together from distinct chunks, each of which ``segment`` encodes once.
+    """Ids of texts put together from distinct chunks, each of which ``segment`` pairs with its ids once.
 
     Encoded chunks are remembered up to a bound in bytes; past it the table starts
     anew, and chunks that return are encoded again.  Chunks above ``longest``
-    characters rarely return and are forgotten after their batch.  A table lives as
-    long as its task.
+    characters rarely return and are forgotten after their batch.
     """
 
     #: Bytes that Python needs for an entry besides its characters and ids.
     ENTRY = 160
 
-    def __init__(self, split: Callable[[str], list[str]], segment: Callable[[list[str]], Iterable[bytes]],
+    def __init__(self, split: Callable[[str], list[str]], segment: Callable[[list[str]], Iterable[tuple[str, bytes]]],
                  most_bytes: int = 64_000_000, longest: int = 40):
         self.split, self.segment, self.most_bytes, self.longest = split, segment, most_bytes, longest
         self.known, self.held = {}, 0
@@ -58,8 +67,8 @@ class ChunkTable:
         chunks = [self.split(text) for text in texts]
         if self.held > self.most_bytes:
             self.known, self.held = {}, 0
-        new = [chunk for chunk in set().union(*chunks) if chunk not in self.known]
-        self.known.update(zip(new, self.segment(new), strict=True))
+        new = list(set().union(*chunks) - self.known.keys())
+        self.known.update(self.segment(new))
         found = [b"".join(map(self.known.__getitem__, parts)) for parts in chunks]
         for chunk in [chunk for chunk in new if len(chunk) > self.longest]:
             del self.known[chunk]

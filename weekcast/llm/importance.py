@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.plan import materialize
-from ..session import ship_library
-from .common import read_table, running_total
+from .common import prepare, read_table, running_total
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
@@ -103,7 +102,7 @@ def resample(docs: DataFrame, labels: DataFrame, carry: list[str], keep: int | N
     the corpus lies a little below 0, and poor text far below.  Documents that tie with the last one kept are kept too, so copies of
     a row share its fate.  Without labels every weight is 0 and all are kept.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     ratio = fit(docs, labels, **model)
     kept = F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc")
     weighed = docs.select(kept, "doc_id", log_weight(F.col("text"), ratio).alias("log_weight"))

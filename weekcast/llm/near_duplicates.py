@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.plan import materialize
-from ..session import ship_library
-from .common import WORD, components, read_table, text_batches
+from .common import WORD, components, prepare, read_table, text_batches
 
 RUN = 5
 #: Slots compared as one; a pair at the least similarity shares no band with a probability of one in a million.
 BANDS, ROWS = 45, 6
 SIMILARITY = 0.8
+#: Characters of text whose signatures are drawn at once.
+BATCH = 500_000
 
 
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -122,7 +123,7 @@ def similarity(runs: tuple[np.ndarray, np.ndarray], counts: tuple[np.ndarray, np
 def _multisets(texts: DataFrame) -> DataFrame:
     """The whole multiset of word runs of each text: (doc_id, runs, counts)."""
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for piece in text_batches(frames):
+        for piece in text_batches(frames, chars=BATCH):
             text, hashes, counts = word_runs(piece["text"].tolist())
             cuts = np.flatnonzero(np.diff(text)) + 1
             yield pd.DataFrame({"doc_id": piece["doc_id"].to_numpy(), "runs": np.split(hashes.view(np.int64), cuts),
@@ -133,7 +134,7 @@ def _multisets(texts: DataFrame) -> DataFrame:
 
 def _signed(docs: DataFrame) -> DataFrame:
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for piece in text_batches(frames):
+        for piece in text_batches(frames, chars=BATCH):
             found = signatures(*word_runs(piece["text"].tolist()), len(piece)).reshape(len(piece), BANDS, ROWS)
             keys = sum(mix(found[:, :, n], n) for n in range(ROWS)).view(np.int64)
             yield pd.DataFrame({"doc_id": piece["doc_id"].to_numpy(), "digest": piece["digest"].to_numpy(), "bands": list(keys)})
@@ -230,7 +231,7 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     group of near copies never makes all its pairs.  Rows with one doc_id are one
     document.  Null and empty texts are classes of their own; a null doc_id has no class.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     signed = materialize(_signed(docs), "signatures")
     first = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = materialize(signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "first_id"), "copies")

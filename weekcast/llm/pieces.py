@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_library
-from .common import ChunkTable, computed_once, read_table, text_groups
+from .common import ChunkTable, computed_once, prepare, read_table, text_groups
 
 MARKER = "▁"
 
@@ -50,12 +49,12 @@ def text_encoder(path: str) -> ChunkTable:
             return [" " + text] if text else []
         return CHUNK.findall(" " + text.replace(MARKER, " "))
 
-    def segment(chunks: list[str]) -> Iterator[bytes]:
+    def segment(chunks: list[str]) -> Iterator[tuple[str, bytes]]:
         # The model itself adds the first blank of a text.  A lone blank, which ends a text, is a piece of its own.
         for start in range(0, len(chunks), 10_000):
             some = chunks[start:start + 10_000]
-            for ids in model.encode([c[1:] for c in some], num_threads=1):
-                yield array("i", ids or [model.piece_to_id(MARKER)]).tobytes()
+            for chunk, ids in zip(some, model.encode([c[1:] for c in some], num_threads=1), strict=True):
+                yield chunk, array("i", ids or [model.piece_to_id(MARKER)]).tobytes()
 
     return ChunkTable(split, segment)
 
@@ -86,7 +85,7 @@ def decode(ids: Column, model_path: str) -> Column:
 
 def tokenize(docs: DataFrame, model_path: str, carry: list[str]) -> DataFrame:
     """Documents as (doc, ids): the carried columns in a struct, and the ids of the whole text."""
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     kept = F.struct(*[F.col(f"`{c}`") for c in carry]).alias("doc")
     return computed_once(docs, [kept], ids=encode(F.col("text"), model_path))
 

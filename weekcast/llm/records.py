@@ -125,31 +125,38 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@functools.cache
 def text_encoder(path: str) -> tuple[ChunkTable, int]:
-    """A table that gives the ids of whole texts as bytes, and its bytes per id."""
+    """A table that gives the ids of whole texts as bytes, and its bytes per id; a Python worker keeps it between tasks."""
     tokenizer, letters = load_tokenizer(path), _byte_letters()
     width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
     dtype, line_end, tokenize = f"<u{width}", tokenizer.token_to_id(letters[10]), tokenizer.model.tokenize
 
-    def plain_ids(words: list[str]) -> Iterator[bytes]:
+    def in_letters(text: str) -> str:
+        if text.isascii():
+            return text.replace(" ", letters[32]).replace("\n", letters[10])
+        return text.encode().decode("latin-1").translate(letters)
+
+    def plain_ids(words: list[str]) -> Iterator[tuple[str, bytes]]:
         # No piece joins a line end with a letter, so many words, one per line, are encoded at a time.
         for start in range(0, len(words), 400):
-            lines = "\n".join([*words[start:start + 400], ""]).encode().decode("latin-1").translate(letters)
-            ids = np.array([piece.id for piece in tokenize(lines)], dtype=dtype)
+            some = words[start:start + 400]
+            ids = np.array([piece.id for piece in tokenize(in_letters("\n".join([*some, ""])))], dtype=dtype)
             data, begin = ids.tobytes(), 0
-            for end in (np.flatnonzero(ids == line_end) * width).tolist():
-                yield data[begin:end]
+            for word, end in zip(some, (np.flatnonzero(ids == line_end) * width).tolist(), strict=True):
+                yield word, data[begin:end]
                 begin = end + width
 
-    def segment(chunks: list[str]) -> Iterator[bytes]:
-        plain = [chunk for chunk in chunks if PLAIN.fullmatch(chunk)]
-        known = dict(zip(plain, plain_ids(plain), strict=True))
-        others = [chunk for chunk in chunks if chunk not in known]
+    def segment(chunks: list[str]) -> Iterator[tuple[str, bytes]]:
+        plain, wide, others = [], [], []
+        for chunk in chunks:
+            (others if not PLAIN.fullmatch(chunk) else plain if chunk.isascii() else wide).append(chunk)
+        yield from plain_ids(plain)
+        yield from plain_ids(wide)
         for chunk, found in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            known[chunk] = np.array(found.ids, dtype=dtype).tobytes()
-        return map(known.__getitem__, chunks)
+            yield chunk, np.array(found.ids, dtype=dtype).tobytes()
 
-    return ChunkTable(CHUNK.findall, segment), width
+    return ChunkTable(CHUNK.findall, segment, most_bytes=128_000_000), width
 
 
 #: Where each record stands: its file, offset and size in bytes, and bytes per id.
@@ -174,7 +181,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         (encode, width), name, offset = text_encoder(tokenizer_path), f"{uuid.uuid4().hex}.rec", 0
         end = end_id.to_bytes(width, "little")
         with store.open_output_stream(f"{root}/records/{name}") as out:
-            for piece in text_batches(frames, chars=2_000_000):
+            for piece in text_batches(frames):
                 records = frame([ids + end for ids in encode(piece["text"].fillna("").tolist())])
                 out.write(b"".join(records))
                 sizes = np.array([len(record) for record in records])
