@@ -25,7 +25,7 @@ TOKEN = re.compile(r"\w+|[^\w\s]+")
 class Buckets:
     """Buckets of a text's lower-cased words and word pairs; hashes of seen words are remembered up to a bound."""
 
-    def __init__(self, buckets: int, remembered: int = 150_000):
+    def __init__(self, buckets: int, remembered: int = 300_000):
         self.buckets, self.remembered, self.hashes = buckets, remembered, {}
 
     def __call__(self, text: str | None) -> np.ndarray:
