@@ -68,15 +68,36 @@ def test_quality_measures_match_brute_force(spark, odd, empty):
 
 
 def test_marginals_match_enumeration():
-    odds, carry = np.array([0.2, 3.0, 0.5, 2.0, 0.1]), np.array([[1.0, 0.5], [0.7, 2.0]])
-    found = toxicity.chain_marginals(odds, carry, np.array([3, 3, 5]))
-    for start, end in ((0, 3), (3, 5)):
-        total, ones = 0.0, np.zeros(end - start)
+    odds, carry = np.array([0.2, 3.0, 0.5, 2.0, 0.1, 4.0, 1e9]), np.array([[1.0, 0.5], [0.7, 2.0]])
+    found, pairs = toxicity.chain_marginals(odds, carry, np.array([0, 5, 5, 6, 7]))
+    for start, end in ((0, 5), (5, 6), (6, 7)):
+        total, ones, both = 0.0, np.zeros(end - start), np.zeros(end - start)
         for states in product((0, 1), repeat=end - start):
             weight = np.prod([odds[start + n] ** s for n, s in enumerate(states)])
             weight *= np.prod([carry[a, b] for a, b in zip(states, states[1:])])
             total, ones = total + weight, ones + weight * np.array(states)
-        assert np.allclose(found[start:end], ones / total)
+            both += weight * np.array([0, *(a * b for a, b in zip(states, states[1:]))])
+        assert np.allclose(found[start:end], ones / total) and np.allclose(pairs[start:end], both / total)
+
+
+def test_marginals_of_a_very_long_text_match_step_by_step_passes():
+    rng = np.random.default_rng(5)
+    odds, carry = np.exp(rng.normal(0, 6, 30_011)), np.array([[1.0, 0.2], [0.3, 5.0]])
+    forward, backward = [np.array([1.0, odds[0]])], [np.ones(2)]
+    for x in odds[1:]:
+        forward.append(forward[-1] / forward[-1].sum() @ carry * [1.0, x])
+    for x in odds[:0:-1]:
+        backward.append(carry @ (backward[-1] / backward[-1].sum() * [1.0, x]))
+    both = np.array(forward) * np.array(backward[::-1])
+    found, pairs = toxicity.chain_marginals(odds, carry, np.array([len(odds)]))
+    assert np.allclose(found, both[:, 1] / both.sum(axis=1)) and (pairs[1:] <= np.minimum(found[1:], found[:-1]) + 1e-9).all()
+
+
+def test_few_short_texts_teach_offending_words():
+    # Made-up insults; 35 words in all.
+    field = toxicity.fit(["calm gardens grow"] * 5 + ["you zonker", "zonker there", "what a zonker", "old zonker", "a zonker"] * 2,
+                         np.arange(15) >= 5)
+    assert [chances.round().tolist() for chances in field.marginals(["zonker", "calm gardens", "", "my zonker"])] == [[1], [0, 0], [], [0, 1]]
 
 
 def test_toxic_words_are_found_with_their_place(spark, odd, empty):

@@ -9,6 +9,7 @@ document's score is the highest marginal probability of any of its words.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -24,8 +25,6 @@ from .common import read_table, text_batches
 WORD = re.compile(r"\w+")
 #: Lengths of word beginnings that are features beside the word itself.
 STEMS = (4, 5, 6)
-#: Words per training segment.
-SEGMENT = 64
 
 
 def features(word: str) -> list[str]:
@@ -33,29 +32,54 @@ def features(word: str) -> list[str]:
     return [word, *[f"{word[:n]}*" for n in STEMS if len(word) >= n]]
 
 
-def chain_marginals(odds: np.ndarray, carry: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Probability of state 1 for every word of several texts that lie one after the other.
+def _ratios(p: np.ndarray, q: np.ndarray, s: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """All r with r[i] = (p[i] + q[i] r[i-1]) / (s[i] + t[i] r[i-1]), where r[-1] is 1.
+
+    The row is cut into as many blocks as a block has places.  The steps of a
+    block make one 2 x 2 matrix, which leads from its start to its end; with all
+    starts known, every block is then walked at the same time.
+    """
+    side = max(1, math.isqrt(max(0, len(p) - 1)) + 1)
+    steps = [np.full(side * side, rest) for rest in (0.0, 1.0, 1.0, 0.0)]
+    for padded, own in zip(steps, (p, q, s, t), strict=True):
+        padded[:len(own)] = own
+    p, q, s, t = (np.ascontiguousarray(x.reshape(side, side).T) for x in steps)
+    top, low = np.array([np.ones(side), np.zeros(side)]), np.array([np.zeros(side), np.ones(side)])
+    for i in range(side):
+        top, low = q[i] * top + p[i] * low, t[i] * top + s[i] * low
+        if i % 8 == 7:
+            scale = top.sum(axis=0) + low.sum(axis=0)
+            top, low = top / scale, low / scale
+    starts = [1.0]
+    for a, b, c, d in np.concatenate([top, low]).T[:-1].tolist():
+        starts.append((a * starts[-1] + b) / (c * starts[-1] + d))
+    found, now = np.empty((side, side)), np.array(starts)
+    for i in range(side):
+        now = found[i] = (p[i] + q[i] * now) / (s[i] + t[i] * now)
+    return found.T.reshape(-1)
+
+
+def chain_marginals(odds: np.ndarray, carry: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities from the forward and backward passes over texts that lie one after the other.
 
     ``odds`` are the words' own odds of state 1, ``carry[i, j]`` the factor for
-    state j after state i, ``ends`` the texts' ends.  The forward and backward
-    passes go word by word through all texts at once, longest text first.
+    state j after state i, ``ends`` the texts' ends.  The first result is each
+    word's probability of state 1, the second that of both it and the word before
+    having state 1, which is 0 for the first word of a text.
     """
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    lengths = ends - starts
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths = starts[order], lengths[order]
-    active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0] if len(lengths) else 0), side="right")
-    forward, backward = odds.copy(), np.ones(len(odds))
-    for step, n in enumerate(active[1:].tolist(), 1):
-        now = starts[:n] + step
-        before = forward[now - 1]
-        forward[now] *= (carry[0, 1] + carry[1, 1] * before) / (carry[0, 0] + carry[1, 0] * before)
-    for step in range(len(active) - 1, 0, -1):
-        now = starts[:active[step]] + step
-        after = odds[now] * backward[now]
-        backward[now - 1] = (carry[1, 0] + carry[1, 1] * after) / (carry[0, 0] + carry[0, 1] * after)
+    n = len(odds)
+    follows = np.ones(n + 1, dtype=bool)
+    follows[np.concatenate([[0], ends]).astype(np.int64)] = False
+    # Between two texts all factors are 1, so nothing is carried over.
+    links = np.where(follows[:n], carry.reshape(4, 1), 1.0)
+    forward = _ratios(odds * links[1], odds * links[3], links[0], links[2])[:n]
+    back = [x[:0:-1] for x in (links[2], links[3] * odds, links[0], links[1] * odds)]
+    backward = np.concatenate([_ratios(*back)[:max(0, n - 1)][::-1], np.ones(min(1, n))])
     both = forward * backward
-    return both / (1 + both)
+    before, after = forward[:-1], (odds * backward)[1:]
+    pair = links[3, 1:] * before * after
+    pair = pair / (links[0, 1:] + links[1, 1:] * after + links[2, 1:] * before + pair)
+    return both / (1 + both), np.concatenate([np.zeros(min(1, n)), pair]) * follows[:n]
 
 
 class Field:
@@ -77,7 +101,7 @@ class Field:
                 self.known[word] = self.odds(word)
         ends = np.cumsum([len(words) for words in split])
         odds = np.fromiter((self.known[word] for words in split for word in words), np.float64, int(ends[-1]) if len(ends) else 0)
-        return np.split(chain_marginals(odds, self.carry, ends), ends[:-1])
+        return np.split(chain_marginals(odds, self.carry, ends)[0], ends[:-1])
 
 
 def label_words(texts: list[set[str]], toxic: np.ndarray, rarer: int = 50) -> set[str]:
@@ -108,7 +132,7 @@ def label_words(texts: list[set[str]], toxic: np.ndarray, rarer: int = 50) -> se
 
 
 def fit(texts: list[str], toxic: np.ndarray, rounds: int = 30, rate: float = 0.5) -> Field:
-    """Train the field on labelled texts; without any toxic text every word gets low odds."""
+    """Train the field on labelled texts, each a chain of its own; without any toxic text every word gets low odds."""
     split = [WORD.findall(text) for text in texts]
     vocabulary = {word: n for n, word in enumerate(dict.fromkeys(word for words in split for word in words))}
     own = [features(word) for word in vocabulary]
@@ -120,40 +144,35 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 30, rate: float = 0.5
     columns = np.array([names[f] for found in own for f in found], dtype=np.int64)
     words = np.array([vocabulary[w] for found in split for w in found], dtype=np.int64)
     labels = marked[words] & np.repeat(toxic, [len(found) for found in split]) if len(words) else np.zeros(0, dtype=bool)
-    size = len(words) // SEGMENT * SEGMENT
-    words, labels = words[:size], labels[:size]
     weights, bias, links = np.zeros(len(names)), -4.0, np.zeros((2, 2))
     if not labels.any():
         return Field({}, -10.0, np.ones((2, 2)))
 
-    ends = np.arange(SEGMENT, size + 1, SEGMENT)
-    pairs = np.stack([labels[:-1], labels[1:]]).astype(int)
-    inside = np.arange(1, size) % SEGMENT > 0
-    seen_pairs = np.zeros((2, 2))
-    np.add.at(seen_pairs, tuple(pairs[:, inside]), 1)
+    ends = np.cumsum([len(found) for found in split])
+    inside = ~np.isin(np.arange(1, len(words)), ends)
+    seen = (labels[1:] & labels[:-1] & inside).sum()
     squares = np.full(len(names), 1e-6)
     for _ in range(rounds):
         odds = np.exp(np.minimum(30.0, bias + np.bincount(rows, weights[columns], minlength=len(own))))[words]
-        chance = chain_marginals(odds, np.exp(links), ends)
+        chance, both = chain_marginals(odds, np.exp(links), ends)
         by_word = np.bincount(words, labels - chance, minlength=len(own))
         slope = np.bincount(columns, by_word[rows], minlength=len(names)) - 0.01 * weights
         squares += slope ** 2
         weights += rate * slope / np.sqrt(squares)
         bias += rate * np.clip(by_word.sum() / max(1, labels.sum()), -1, 1)
-        both = chance[1:][inside] * chance[:-1][inside]
-        links[1, 1] += rate * np.clip((seen_pairs[1, 1] - both.sum()) / max(1, labels.sum()), -1, 1)
+        links[1, 1] += rate * np.clip((seen - both.sum()) / max(1, labels.sum()), -1, 1)
     kept = {name: float(weights[n]) for name, n in names.items() if abs(weights[n]) >= 0.05}
     return Field(kept, bias, np.exp(links))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, sample: int) -> pd.DataFrame:
-    """Up to ``sample`` distinct labelled texts with their labels.
+def training_rows(docs: DataFrame, labels: DataFrame, sample: int, longest: int = 50_000) -> pd.DataFrame:
+    """Up to ``sample`` distinct labelled texts with their labels, none above ``longest`` characters.
 
     A fifth of all documents, by a checksum of their id, is held out and never read here.
     """
     known = labels.where("toxic is not null and doc_id is not null and pmod(crc32(cast(doc_id as string)), 5) <> 0")
     picked = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where("length(text) > 0")
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where(F.length("text").between(1, longest))
     return rows.select("text", "toxic").toPandas().sort_values(["text", "toxic"]).drop_duplicates("text")
 
 
