@@ -209,6 +209,28 @@ def test_licence_phrases_match_brute_force(spark, odd, empty):
     assert {r["n_base"] for r in licences.scan(odd).collect()} == {0} and licences.scan(empty).count() == 0
 
 
+def test_each_template_gets_its_own_longest_runs():
+    rng = np.random.default_rng(7)
+    for _ in range(300):
+        templates = [(str(n), " ".join(rng.choice(list("abc"), size=8))) for n in range(4)]
+        scanner = licences.Scanner({}, templates, 3, 2, 0.6)
+        text, runs = rng.choice(list("abc"), size=20).tolist(), []
+        scanner._scan([scanner.vocabulary.get(w, -1) for w in text], 0, [], runs)
+        expected = set()
+        for number, (_, template) in enumerate(templates):
+            words = template.split()
+            for start, place in product(range(8), range(20)):
+                size = next((k for k in range(20) if words[start + k:start + k + 1] != text[place + k:place + k + 1] or start + k == 8), 20)
+                if size >= 3 and not (start and place and words[start - 1] == text[place - 1]):
+                    expected.add((number, start, place, size))
+        assert len(runs) == len(expected) and set(runs) == expected
+
+
+def test_a_template_is_found_where_another_matches_one_word_more():
+    templates = [("x", "alpha beta gamma delta epsilon zeta eta theta"), ("y", "one alpha beta gamma delta epsilon zeta two three four")]
+    assert licences.Scanner({}, templates, 4, 12, 0.6)("one alpha beta gamma delta epsilon zeta")["labels"] == "x,y"
+
+
 def test_any_part_of_a_licence_is_found_and_versions_must_match():
     scanner = licences.Scanner(licences.PHRASES, licences.TEMPLATES, 4, 12, 0.6)
     parts = {

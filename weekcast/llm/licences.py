@@ -180,35 +180,44 @@ class Scanner:
             "spans": [{"label": self.labels[n], "start": a, "end": b, "covered": c} for n, a, b, c in spans]}
 
     def _scan(self, words: list[int], offset: int, places: list, runs: list) -> None:
-        """Add the phrases in a run of known words, and its longest template passages as (template, start, text start, length)."""
-        found = list(self.automaton.matches(words))
-        for at, (state, length) in enumerate(found):
+        """Add the phrases in a run of known words, and its longest passages of each template as (template, start, text start, length).
+
+        A run of the automaton can belong to a template that holds one word more than the others.  The last
+        ``least_run`` words of the run lead on to all templates that hold at least those.
+        """
+        growing: dict[tuple[int, int], int] = {}
+        for at, (state, length) in enumerate(self.automaton.matches(words)):
             for number, size in self.automaton.phrases[state]:
                 if number < self.n_phrases and size <= length:
                     places.append((number, offset + at + 1 - size))
-            grows = at + 1 < len(found) and found[at + 1][1] > length
-            if length >= self.least_run and not grows:
-                passage = words[at + 1 - length:at + 1]
-                for number, start in self.starts.get(tuple(passage[:self.least_run]), []):
-                    if self.templates[number][start:start + length] == passage:
-                        runs.append((number, start, offset + at + 1 - length, length))
+            first = at + 1 - self.least_run
+            held = self.starts.get(tuple(words[first:at + 1]), []) if length >= self.least_run else []
+            grown = {(number, start - first): growing.pop((number, start - first), self.least_run - 1) + 1 for number, start in held}
+            # What did not grow ended at the word before.
+            runs.extend((number, shift + at - size, offset + at - size, size) for (number, shift), size in growing.items())
+            growing = grown
+        end = len(words)
+        runs.extend((number, shift + end - size, offset + end - size, size) for (number, shift), size in growing.items())
 
     def _chain(self, runs: list) -> list[tuple[int, int, int, float]]:
         """Join passages of one template that follow in order with short gaps: (template, start, end, share covered).
 
-        Where the label names a version, the version's words must be among those covered.
+        A passage goes on with the chain that covers most so far.  Where the label names a version, the
+        version's words must be among those covered.
         """
-        chains: dict[int, list[list[int]]] = {}
+        found, near, last = [], [], None
         for number, start, place, length in sorted(runs, key=lambda r: (r[0], r[2], r[1])):
-            own = chains.setdefault(number, [])
-            last = own[-1] if own else None
+            near = [chain for chain in near if place - chain[1] <= self.most_gap] if number == last else []
+            last = number
             versions = sum(start <= at < start + length for at in self.versions[number])
-            if last and 0 <= place - last[1] <= self.most_gap and start >= last[2]:
-                last[1:] = [place + length, start + length, last[3] + length, last[4] + versions]
+            fitting = [chain for chain in near if place >= chain[1] and start >= chain[2]]
+            if fitting:
+                chain = max(fitting, key=lambda c: c[3])
+                chain[1:5] = [place + length, start + length, chain[3] + length, chain[4] + versions]
             else:
-                own.append([place, place + length, start + length, length, versions])
-        return [(number, a, b, covered / len(self.templates[number])) for number, own in chains.items()
-                for a, b, _, covered, versions in own
+                near.append([place, place + length, start + length, length, versions, number])
+                found.append(near[-1])
+        return [(number, a, b, covered / len(self.templates[number])) for a, b, _, covered, versions, number in found
                 if covered >= self.coverage * len(self.templates[number]) and versions == len(self.versions[number])]
 
 
