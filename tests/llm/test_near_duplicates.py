@@ -108,3 +108,22 @@ def test_exact_copies_go_with_a_repeated_or_missing_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted(map(tuple, near_duplicates.keep_one(docs).collect()), key=str)
     assert found == sorted([(1, one), (None, two), (5, three), (6, None), (7, None)], key=str)
+
+
+def test_windows_join_all_close_neighbours_in_sorted_order(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(rng.normal(size=(60, 8)), 5, axis=0) + rng.normal(size=(300, 8)) * 0.15
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(300), "unit": list(units)}))
+    named = similar_vectors.name_vectors(table, passes=2)
+    links = similar_vectors.window_links(named, table, 0.95, window=7, block=20)
+    found = {r["node"]: r["component"] for r in similar_vectors.components(links).collect()}
+    joined = np.zeros((300, 300), dtype=bool)
+    for _, rows in named.toPandas().sort_values(["pass", "name", "vec_id"]).groupby("pass"):
+        order = rows["vec_id"].to_numpy()
+        for apart in range(1, 8):
+            joined[order[apart:], order[:-apart]] = True
+    joined = (joined | joined.T) & (units @ units.T >= 0.95)
+    pairs = np.argwhere(joined)
+    assert len(pairs) > 100 and all(found[a] == found[b] for a, b in pairs.tolist())
+    assert all(units[r["a"]] @ units[r["b"]] > 0.5 for r in links.collect())

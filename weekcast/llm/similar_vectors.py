@@ -1,10 +1,10 @@
-"""Near-duplicate vectors by passes over random buckets.
+"""Near-duplicate vectors by sorted projection passes.
 
-Each pass deals vectors into buckets by the sides of random planes they lie on,
-and two vectors that share a bucket in any pass are compared.  A crowded bucket is
-first compared in random parts, which joins its dense groups.  What is still apart
-after all passes is then compared exactly, block by block, so vectors that planes
-hardly split lose no link.  Links are then counted inside components: vectors close
+Each pass names a vector by the sides of random planes it lies on, sorts all
+vectors by these names and compares each with its neighbours in a window.  The
+passes' links join close vectors into groups.  Vectors whose names begin alike
+more often than a window holds, because planes hardly split them, are then
+compared exactly, block by block, so no link is lost.  Links are then counted inside components: vectors close
 to the component's centre are certain to be linked with one another, and only the
 others are compared, block by block.
 """
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from ..functions.plan import materialize
 from ..session import ship_library
-from .common import components, read_table
+from .common import components, read_table, running_total
 
 LEAST_COSINE = 0.95
-#: Vectors to a bucket if planes split them evenly, and vectors per compared block.
-BUCKET, BLOCK = 100, 1000
+#: Vectors to a bucket if planes split them evenly, neighbours compared in sorted order, and vectors per compared block.
+BUCKET, WINDOW, BLOCK = 100, 500, 1000
+#: Planes in a name; the first of them make the bucket.
+NAME = 48
 
 
 def planes_needed(vectors: int) -> int:
@@ -83,25 +85,27 @@ def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         yield kept
 
 
-def deal(units: DataFrame, planes: int, passes: int, seed: int = 5) -> DataFrame:
-    """The bucket of each vector in each pass: (size, bucket, vec_id, members), without buckets of one."""
+def name_vectors(units: DataFrame, passes: int, seed: int = 5) -> DataFrame:
+    """The name of each vector in each pass: (size, pass, name, vec_id).  The first plane is the name's highest bit."""
     def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, rows in frame.groupby(frame["unit"].str.len()):
                 matrix = np.stack(rows["unit"].to_numpy())
                 for number in range(passes):
-                    normals = np.random.default_rng([seed, number, size]).standard_normal((size, planes))
-                    sides = (matrix @ normals > 0) @ (1 << np.arange(planes, dtype=np.int64))
-                    yield pd.DataFrame({"size": size, "bucket": (number << planes) + sides, "vec_id": rows["vec_id"]})
+                    normals = np.random.default_rng([seed, number, size]).standard_normal((size, NAME))
+                    names = (matrix @ normals > 0) @ (1 << np.arange(NAME, dtype=np.int64)[::-1])
+                    yield pd.DataFrame({"size": size, "pass": number, "name": names, "vec_id": rows["vec_id"]})
 
-    dealt = materialize(units.mapInPandas(name, "size int, bucket long, vec_id long"), "dealt")
-    shared = dealt.groupBy("size", "bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return dealt.join(shared, ["size", "bucket"])
+    return units.mapInPandas(name, "size int, pass int, name long, vec_id long")
 
 
-def bucket_links(dealt: DataFrame, units: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
-    """Links (a, b) that join all close vectors of a bucket, or of each random part of a bucket above ``block``."""
-    keys = ["size", "bucket", "part"]
+def window_links(named: DataFrame, units: DataFrame, least: float, window: int = WINDOW, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) that join all close vectors up to ``window`` places apart in the order of any pass.
+
+    The order is cut into blocks, each of which starts with a copy of the last
+    ``window`` rows before it; so every comparison is of a set size, however alike the names are.
+    """
+    keys = ["size", "block"]
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(frames, keys):
@@ -110,9 +114,12 @@ def bucket_links(dealt: DataFrame, units: DataFrame, least: float, block: int =
             if joined.any():
                 yield pd.DataFrame({"a": ids[joined], "b": ids[first[joined]]})
 
-    part = F.pmod(F.xxhash64("vec_id", "bucket"), F.ceil(F.col("members") / block))
-    parts = dealt.select("size", "bucket", part.alias("part"), "vec_id").join(units, "vec_id")
-    return parts.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long")
+    order = [F.col(c) for c in ("size", "pass", "name", "vec_id")]
+    placed = running_total(named.withColumn("one", F.lit(1)), order, "one", "place")
+    own, follows = F.floor(F.col("place") / block), F.floor((F.col("place") + window) / block)
+    blocks = placed.select("size", "vec_id", F.explode(F.sequence(own, follows)).alias("block"))
+    return (blocks.join(units, "vec_id").repartition(*keys).sortWithinPartitions(*keys)
+            .mapInPandas(compare, "a long, b long"))
 
 
 def _with_main(placed: DataFrame) -> DataFrame:
@@ -166,13 +173,16 @@ def links_between_groups(placed: DataFrame, units: DataFrame, least: float, bloc
     return pairs.select("left", "right").mapInArrow(compare, "a long, b long")
 
 
-def close_groups(units: DataFrame, least: float, block: int = BLOCK) -> DataFrame:
+def close_groups(units: DataFrame, least: float, window: int = WINDOW, block: int = BLOCK) -> DataFrame:
     """Components of vectors (vec_id, unit) that a chain of links joins: (node, component), without single vectors."""
     planes = planes_needed(units.count())
-    dealt = materialize(deal(units, planes, passes_needed(planes, least)), "buckets")
-    links = materialize(bucket_links(dealt, units, least, block), "links")
+    named = materialize(name_vectors(units, passes_needed(planes, least)), "names")
+    links = materialize(window_links(named, units, least, window, block), "links")
     groups = components(links)
-    crowded = dealt.where(F.col("members") > block)
+    # Vectors of a bucket lie side by side in the order, so only buckets above the window can hold pairs not compared.
+    dealt = named.withColumn("bucket", F.col("pass") * F.lit(1 << planes) + F.shiftright("name", NAME - planes))
+    full = dealt.groupBy("size", "bucket").agg(F.count("*").alias("members")).where(F.col("members") > window)
+    crowded = materialize(dealt.join(full, ["size", "bucket"], "left_semi"), "buckets")
     if crowded.isEmpty():
         return groups
     placed = crowded.join(groups, F.col("vec_id") == F.col("node"), "left").select(
@@ -206,12 +216,18 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
     certain = F.col("angle") + F.col("widest") <= math.acos(least) - 1e-6
 
     blocks = F.ceil(F.col("members") / BLOCK)
-    row = F.struct("vec_id", "unit")
-    wide = sized.where(~certain).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)).groupBy("component", "block").agg(
-        F.collect_list(row).alias("left")).drop("block")
-    whole = (sized.join(wide.select("component").distinct(), "component", "left_semi")
-             .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)).groupBy("component", "block")
-             .agg(F.collect_list(row).alias("right")).drop("block"))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        """One row per block of a component; blocks are dealt to tasks of their own before they are put together."""
+        cut = rows.select("component", blocks.alias("blocks"), F.pmod(F.xxhash64("vec_id"), blocks).alias("block"), "vec_id", "unit")
+        return (cut.repartition(tasks, "component", "block").groupBy("component", "blocks", "block")
+                .agg(F.collect_list(F.struct("vec_id", "unit")).alias(name)))
+
+    uncertain = sized.where(~certain)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    wide = side(uncertain, "left").select("component", every, "left")
+    whole = side(sized.join(uncertain.select("component").distinct(), "component", "left_semi"), "right")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -221,7 +237,7 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
                 linked = (a @ b.T >= least) & (ids[:, None] != others)
                 yield pd.DataFrame({"vec_id": ids, "n_links": linked.sum(axis=1)})
 
-    compared = (wide.join(whole, "component").select("left", "right").mapInPandas(compare, "vec_id long, n_links long")
+    compared = (wide.join(whole, ["component", "block"]).select("left", "right").mapInPandas(compare, "vec_id long, n_links long")
                 .groupBy("vec_id").agg(F.sum("n_links").alias("n_links")))
     return sized.where(certain).select("vec_id", (F.col("members") - 1).alias("n_links")).unionByName(compared)
 
