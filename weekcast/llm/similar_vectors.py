@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.plan import materialize
 from ..session import ship_library
-from .common import components, read_table, running_total
+from .common import components, computed_once, read_table, running_total
 
 LEAST_COSINE = 0.95
 #: Vectors to a bucket if planes split them evenly, neighbours compared in sorted order, and vectors per compared block.
@@ -46,13 +46,14 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     """Usable vectors at length 1: (vec_id, unit).  A repeated vec_id keeps its first vector in order of components."""
     wide = F.transform("embedding", lambda x: x.cast("double"))
     usable = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    largest = F.array_max(F.transform("wide", lambda x: F.abs(x)))
-    scaled = F.transform("wide", lambda x: x / F.col("largest"))
-    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda a, x: a + x * x))
-    return (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).groupBy("vec_id")
-            .agg(F.min("embedding").alias("embedding")).where(usable).select("vec_id", wide.alias("wide"))
-            .withColumn("largest", largest).where("largest > 0").select("vec_id", scaled.alias("scaled"))
-            .withColumn("length", length).select("vec_id", F.transform("scaled", lambda x: x / F.col("length")).alias("unit")))
+    rows = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).groupBy("vec_id")
+            .agg(F.min("embedding").alias("embedding")).where(usable))
+    # Each step stands behind a generator: put into a lambda, the length would be computed anew for every component.
+    key, scaled = [F.col("vec_id")], F.transform("wide", lambda x: x / F.col("largest"))
+    rows = computed_once(rows, key, wide=wide, largest=F.array_max(F.transform(wide, lambda x: F.abs(x))))
+    rows = computed_once(rows.where("largest > 0"), key, scaled=scaled)
+    rows = computed_once(rows, [*key, F.col("scaled")], length=F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda a, x: a + x * x)))
+    return rows.select("vec_id", F.transform("scaled", lambda x: x / F.col("length")).alias("unit"))
 
 
 def _first_reached(units: np.ndarray, least: float) -> np.ndarray:
