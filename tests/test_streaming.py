@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 
 from weekcast.operators.panel import latest_sales_versions
 from weekcast.plans import jobs
 from weekcast.plans import sql_equivalents as q
+from weekcast.session import stable_folder
 from weekcast.sources import versioned
-from weekcast.sources.tables import read_table
+from weekcast.sources.tables import FORECAST_RUNS_SCHEMA, SALES_SCHEMA, read_table
 from weekcast.streaming.store_weekly import run_store_weekly_stream
 
 from .frames import assert_matches_sql
@@ -56,6 +58,28 @@ def test_stream_reads_a_table_that_is_a_folder_of_part_files(spark, sf001):
     assert_matches_sql(jobs.stream_store_weekly(spark, work), q.STREAM_STORE_WEEKLY_SQL, sf001, ["Store", "Date"])
 
 
+def test_written_forecast_errors_are_revised_by_corrections(spark):
+    work = tempfile.mkdtemp(prefix="stream-errors-")
+
+    def land(*rows):
+        sales = spark.createDataFrame([(1, d, "05/01/2024", v, False, datetime(2024, 1, at)) for d, v, at in rows], SALES_SCHEMA)
+        sales.write.mode("append").parquet(f"{work}/dept_sales.parquet")
+
+    def errors():
+        return {r["Horizon"]: (r["actual"], r["error"]) for r in jobs.stream_forecast_errors(spark, work).collect()}
+
+    run = ("r", "EN", date(2023, 12, 29))
+    logged = [(*run, h, date(2024, 1, 5 + 7 * (h - 1)), 1, None, 100.0, None, None, None, None) for h in (1, 2)]
+    spark.createDataFrame(logged, FORECAST_RUNS_SCHEMA).write.parquet(f"{work}/forecast_runs.parquet")
+    land((1, 30.0, 8), (2, 50.0, 9))
+    assert errors() == {1: (80.0, 20.0)}
+    path = stable_folder(spark, "forecast_error_table", work)
+    assert errors() == {1: (80.0, 20.0)} and versioned.versions(spark, path) == [1]
+    # A correction, and a late department whose row is older than others that landed before it.
+    land((1, 35.0, 12), (3, 5.0, 8))
+    assert errors() == {1: (90.0, 10.0)} and versioned.versions(spark, path) == [1, 2]
+
+
 def test_merge_is_idempotent_and_order_free(spark, sf001):
     sales = read_table(spark, sf001, "dept_sales")
     path = os.path.join(tempfile.mkdtemp(prefix="merge-test-"), "current")

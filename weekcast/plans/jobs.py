@@ -18,9 +18,10 @@ from ..operators import diagnostics as dg
 from ..operators import direct, fallback, features, global_model, hierarchy, metrics, panel, reconcile, smoothing, tuning
 from ..session import run_folder, stable_folder
 from ..sources import sinks, versioned
-from ..streaming import store_weekly as store_weekly_stream
 from ..sources.tables import FORECAST_RUNS_SCHEMA, read_forecast_runs, read_inputs, read_table
 from ..spec import DEFAULT_SPEC, LEVEL_LEAF
+from ..streaming import store_weekly as store_weekly_stream
+from ..streaming.forecast_errors import revise_errors
 from . import explore
 
 BACKTEST = DEFAULT_SPEC.backtest_origin
@@ -483,15 +484,16 @@ def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_store_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-week totals from the sales feed read as a stream; progress lasts under the work root, totals are written."""
     base = stable_folder(spark, "sales_stream", data_dir)
+    # A stream reads a single file only through a pattern; this one matches the exact name.
     totals = store_weekly_stream.run_store_weekly_stream(
-        spark, f"{data_dir}/dept_sales*.parquet", f"{base}/checkpoint", f"{base}/department_weeks")
+        spark, f"{data_dir}/dept_sales.parque[t]", f"{base}/checkpoint", f"{base}/department_weeks")
     return sinks.write_and_read(totals, "streamed_store_weekly")
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors of the logged store forecasts against all sales landed so far, corrections included, written."""
+    """Errors of the logged store forecasts in a lasting table, revised where late sales or corrections landed."""
     errors = metrics.landed_errors(read_forecast_runs(spark, data_dir), stream_store_weekly(spark, data_dir))
-    return sinks.write_and_read(errors, "forecast_errors")
+    return revise_errors(sinks.write_and_read(errors, "forecast_errors"), stable_folder(spark, "forecast_error_table", data_dir))
 
 
 # ---------------------------------------------------------------- store-level direct forecasts
