@@ -117,6 +117,20 @@ def test_elastic_net_reaches_its_minimum_on_collinear_columns():
         assert off.max() <= 1e-7 * np.abs(Xc.T @ yc / 120).max() and w[-1] == 0
 
 
+def test_elastic_net_solves_many_penalties_together(monkeypatch):
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(150, 20))
+    y = X @ rng.normal(size=20) + rng.normal(size=150)
+    solve, calls = np.linalg.solve, []
+    monkeypatch.setattr(np.linalg, "solve", lambda *given: calls.append(1) or solve(*given))
+    alphas, ratios = np.logspace(-3, 1, 50), np.linspace(0, 1, 50)
+    b0, W = learners.fit_elastic_net(X, y, alphas, ratios)
+    assert len(calls) <= 20
+    slope = X.T @ (y - b0[:, None] - W @ X.T).T / 150 - (alphas * (1 - ratios) * W.T)
+    price = np.broadcast_to(alphas * ratios, slope.shape)
+    assert np.allclose(slope[W.T != 0], (price * np.sign(W.T))[W.T != 0], atol=1e-8) and (np.abs(slope) <= price + 1e-8).all()
+
+
 def test_elastic_net_without_l1_is_ridge():
     rng = np.random.default_rng(5)
     X = rng.normal(size=(80, 3))
