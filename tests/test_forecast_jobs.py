@@ -31,6 +31,26 @@ def test_paths_are_summarised_like_percentiles(spark):
     assert np.allclose(found[["Predictions", "p_20", "p_80"]].to_numpy().T, expected.reshape(3, -1))
 
 
+def test_paths_follow_the_model_in_evenly_dealt_tasks(spark):
+    weeks = pd.date_range("2023-11-03", periods=9, freq="7D").date
+    dense = spark.createDataFrame([(f"1_{n}", d, float(5 + n + i % 3)) for n in range(40) for i, d in enumerate(weeks)],
+                                  "key_Store_Dept string, Date date, Weekly_Sales double")
+    sigma = spark.createDataFrame([(f"1_{n}", 0.1) for n in range(40)], "key_Store_Dept string, sigma double")
+
+    def paths(coef):
+        found = global_model.sample_paths(dense, jobs.BACKTEST, 0.2, coef, sigma, 8, 10)
+        assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return np.array([r["paths"] for r in found.orderBy("key_Store_Dept").collect()])
+
+    noise = paths([0.0, 0.0]) - 0.2
+    history = dense.toPandas().pivot(index="key_Store_Dept", columns="Date", values="Weekly_Sales").sort_index().to_numpy()
+    scaled = history / history.mean(axis=1)[:, None]
+    values = [np.repeat(scaled[:, [i]], 10, axis=1) for i in (-2, -1)]
+    for step in range(8):
+        values.append(0.2 + 0.5 * values[-1] + 0.3 * values[-2] + noise[:, :, step])
+    assert noise.std() > 0.05 and np.allclose(paths([0.5, 0.3]), np.stack(values[2:], axis=2))
+
+
 def test_elastic_net_search_and_refit_law(spark, sf001):
     out = jobs.forecast_elastic_net(spark, sf001)
     rows = out.toPandas()
