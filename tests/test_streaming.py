@@ -46,6 +46,8 @@ def test_stream_resumes_after_restart(spark, sf001):
         os.link(f, os.path.join(feed, os.path.basename(f)))
     final = run_store_weekly_stream(spark, feed, ckpt, table)
     assert_matches_sql(final, q.STREAM_STORE_WEEKLY_SQL, sf001, ["Store", "Date"])
+    # The totals come from the written table: the stream keeps no state that grows with the feed.
+    assert not os.path.exists(os.path.join(ckpt, "state"))
     # A micro-batch that was stopped after writing is written again on restart.
     spark.read.parquet(table).write.parquet(f"{work}/repeat")
     spark.read.parquet(f"{work}/repeat").write.mode("append").parquet(table)

@@ -1,10 +1,9 @@
 """Store-week sales totals maintained from the sales feed read as a stream.
 
-The streaming state is the latest version of each department-week.  A late row
-or a correction replaces it, and the changed department-weeks are appended to a
-table.  No row is dropped for lateness, so there is no watermark: the state
-grows with department-weeks, not with deliveries.  Readers take the version
-landed last, so a micro-batch that is written again after a stop changes nothing.
+Each micro-batch appends its department-weeks, in their latest version, to a
+table, and readers take the version landed last.  A late row or a correction so
+replaces the earlier one, a micro-batch that is written again after a stop
+changes nothing, and the stream itself keeps no state that grows with the feed.
 """
 
 from __future__ import annotations
@@ -38,12 +37,12 @@ def run_store_weekly_stream(spark: SparkSession, source: str, checkpoint: str, t
     reader = spark.readStream.schema(SALES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changed = latest_versions(valid_sales(reader.parquet(source)))
+    landed = valid_sales(reader.parquet(source)).select("Store", "Dept", "Date", "Weekly_Sales", "loaded_at")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(table_path)
+        latest_versions(batch).write.mode("append").parquet(table_path)
 
-    query = (changed.writeStream.outputMode("update").foreachBatch(append)
+    query = (landed.writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_totals(spark, table_path)
