@@ -131,6 +131,21 @@ def test_elastic_net_solves_many_penalties_together(monkeypatch):
     assert np.allclose(slope[W.T != 0], (price * np.sign(W.T))[W.T != 0], atol=1e-8) and (np.abs(slope) <= price + 1e-8).all()
 
 
+def test_elastic_net_starts_from_the_weights_of_similar_rows(monkeypatch):
+    rng = np.random.default_rng(9)
+    X = rng.normal(size=(150, 20)) + rng.normal(size=(150, 1))
+    y = X @ rng.normal(size=20) + rng.normal(size=150) * 3
+    alphas, ratios = np.logspace(-2, 1, 50), np.linspace(0.1, 1, 50)
+    _, near = learners.fit_elastic_net(X[:-1], y[:-1], alphas, ratios)
+    solve, calls = np.linalg.solve, []
+    monkeypatch.setattr(np.linalg, "solve", lambda *given: calls.append(1) or solve(*given))
+    cold = learners.fit_elastic_net(X, y, alphas, ratios)
+    rounds = len(calls)
+    warm = learners.fit_elastic_net(X, y, alphas, ratios, near)
+    assert len(calls) - rounds < rounds / 2
+    assert np.allclose(cold[0], warm[0]) and np.allclose(cold[1], warm[1])
+
+
 def test_elastic_net_without_l1_is_ridge():
     rng = np.random.default_rng(5)
     X = rng.normal(size=(80, 3))
