@@ -51,6 +51,28 @@ def test_paths_follow_the_model_in_evenly_dealt_tasks(spark):
     assert noise.std() > 0.05 and np.allclose(paths([0.5, 0.3]), np.stack(values[2:], axis=2))
 
 
+def test_leaf_model_fits_all_examples_in_one_pass(spark):
+    rng = np.random.default_rng(3)
+    weeks = pd.date_range("2023-06-02", periods=30, freq="7D").date
+    sales = rng.gamma(3, 50, size=(150, 30))
+    dense = spark.createDataFrame([(f"1_{n}", d, float(v)) for n, row in enumerate(sales) for d, v in zip(weeks, row, strict=True)],
+                                  "key_Store_Dept string, Date date, Weekly_Sales double")
+    fit = global_model.fit_global_ar(dense, jobs.BACKTEST, 3)
+    scaled = sales / sales.mean(axis=1)[:, None]
+    X = np.stack([np.ones((150, 27)), *[scaled[:, 3 - k:30 - k] for k in (1, 2, 3)]], axis=2)
+    expected = np.linalg.lstsq(X.reshape(-1, 4), scaled[:, 3:].reshape(-1), rcond=None)[0]
+    assert np.allclose([fit["intercept"], *fit["coef"]], expected)
+    sigma = {r["key_Store_Dept"]: r["sigma"] for r in fit["resid"].collect()}
+    assert np.allclose([sigma[f"1_{n}"] for n in range(150)], (scaled[:, 3:] - X @ expected).std(axis=1))
+
+
+def test_draws_follow_the_hash_of_leaf_sample_step_and_seed(spark):
+    rows = spark.range(3).selectExpr("xxhash64(concat('1_', id)) AS leaf", "xxhash64(concat('1_', id), 4, 2, 42, 1) AS a", "xxhash64(concat('1_', id), 4, 2, 42, 2) AS b").toPandas()
+    a, b = (((rows[c].to_numpy() % (1 << 52)) + 0.5) / (1 << 52) for c in "ab")
+    found = global_model._normal(rows["leaf"].to_numpy().view("uint64"), 5, 2, 42)
+    assert np.allclose(found[:, 4, 1], np.sqrt(-2 * np.log(a)) * np.cos(2 * np.pi * b))
+
+
 def test_elastic_net_search_and_refit_law(spark, sf001):
     out = jobs.forecast_elastic_net(spark, sf001)
     rows = out.toPandas()
