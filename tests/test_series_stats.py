@@ -156,6 +156,19 @@ def test_elastic_net_without_l1_is_ridge():
     assert np.allclose(w, ridge, atol=1e-6) and np.isclose(b0, y.mean() - X.mean(0) @ ridge, atol=1e-6)
 
 
+def test_unit_root_lag_orders_share_one_factorisation(monkeypatch):
+    rng = np.random.default_rng(4)
+    X, y = rng.normal(size=(140, 15)), rng.normal(size=140)
+    expected = [((y - X[:, :k] @ np.linalg.lstsq(X[:, :k], y, rcond=None)[0]) ** 2).sum() for k in range(2, 16)]
+    twice = np.column_stack([X[:, :4], X[:, 3]])
+    assert np.allclose(dg._nested_rss(twice, y, 2), [*expected[:3], expected[2]])
+    solve, calls = np.linalg.lstsq, []
+    monkeypatch.setattr(np.linalg, "lstsq", lambda *given, **kw: calls.append(1) or solve(*given, **kw))
+    assert np.allclose(dg._nested_rss(X, y, 2), expected)
+    dg.adf_statistic(np.cumsum(y))
+    assert len(calls) == 1
+
+
 def test_unit_root_statistic_does_not_depend_on_the_unit():
     rng = np.random.default_rng(8)
     y = 50 + np.convolve(rng.normal(size=160), np.ones(4), "valid")
