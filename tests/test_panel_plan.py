@@ -36,3 +36,11 @@ def test_sales_dates_are_parsed_once(spark):
     found = panel.valid_sales(_sales(spark, ["05/01/2024", "\t 5/1/2024 \x0b\n", "06/01/2024", "2024-01-05", "31/02/2024", ""]))
     assert [(r.Dept, r.Date) for r in found.orderBy("Dept").collect()] == [(0, dt.date(2024, 1, 5)), (1, dt.date(2024, 1, 5))]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("d/M/yyyy") == 1
+
+
+def test_sums_per_leaf_keep_their_partitions(spark):
+    days = [dt.date(2024, 1, 5), dt.date(2024, 1, 12)]
+    rows = spark.createDataFrame([(1, n, day, 10.0, f"1_{n}") for n in range(20) for day in days],
+                                 "Store long, Dept int, Date date, Weekly_Sales double, key_Store_Dept string")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert panel.densify_panel(rows).rdd.getNumPartitions() == parts
