@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from weekcast.operators import panel
+from weekcast.operators import hierarchy, panel
+from weekcast.plans import jobs
 from weekcast.sources.tables import COVARIATES_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
+from weekcast.spec import LEVEL_LEAF
 
 
 def _sales(spark, dates):
@@ -44,3 +47,13 @@ def test_sums_per_leaf_keep_their_partitions(spark):
                                  "Store long, Dept int, Date date, Weekly_Sales double, key_Store_Dept string")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert panel.densify_panel(rows).rdd.getNumPartitions() == parts
+    leaves = hierarchy.aggregate_hierarchy(rows).where(F.col("level") == LEVEL_LEAF)
+    assert leaves.rdd.getNumPartitions() >= parts
+
+
+@pytest.mark.parametrize("job", [jobs.overlay_base_forecasts, jobs.reconcile_bottom_up, jobs.reconcile_middle_out,
+                                 jobs.reconcile_mint_ols, jobs.reconcile_mint_wls, jobs.reconcile_top_down])
+def test_reconciling_reads_written_base_forecasts(spark, sf001, job):
+    read = job(spark, sf001).inputFiles()
+    assert any("/base_forecasts/" in file for file in read)
+    assert not any("dept_sales" in file for file in read)
