@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from weekcast.operators import hierarchy, panel
 from weekcast.plans import jobs
+from weekcast.session import work_root
 from weekcast.sources.tables import COVARIATES_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
-from weekcast.spec import LEVEL_LEAF
+from weekcast.spec import LEVEL_LEAF, LEVEL_STORE, LEVEL_TOTAL
 
 
 def _sales(spark, dates):
@@ -57,3 +58,9 @@ def test_reconciling_reads_written_base_forecasts(spark, sf001, job):
     read = job(spark, sf001).inputFiles()
     assert any("/base_forecasts/" in file for file in read)
     assert not any("dept_sales" in file for file in read)
+
+
+def test_exploration_reports_read_the_key_series_alone(spark, sf001):
+    jobs.explore_series(spark, sf001)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{work_root(spark)}/runs/key_series")
+    assert sorted(r.level for r in written.select("unique_id", "level").distinct().collect()) == [LEVEL_TOTAL, LEVEL_STORE, LEVEL_LEAF]
