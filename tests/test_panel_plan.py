@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weekcast.operators import hierarchy, panel
-from weekcast.plans import jobs
+from weekcast.plans import jobs, pipeline
 from weekcast.session import work_root
 from weekcast.sources.tables import COVARIATES_SCHEMA, SALES_SCHEMA, STORES_SCHEMA
 from weekcast.spec import LEVEL_LEAF, LEVEL_STORE, LEVEL_TOTAL
@@ -64,3 +64,21 @@ def test_exploration_reports_read_the_key_series_alone(spark, sf001):
     jobs.explore_series(spark, sf001)
     written = spark.read.option("recursiveFileLookup", True).parquet(f"{work_root(spark)}/runs/key_series")
     assert sorted(r.level for r in written.select("unique_id", "level").distinct().collect()) == [LEVEL_TOTAL, LEVEL_STORE, LEVEL_LEAF]
+
+
+def test_nodes_are_computed_once_for_all_levels(spark):
+    day, seen = dt.date(2024, 1, 5), spark.sparkContext.accumulator(0)
+
+    def passed(row):
+        seen.add(1)
+        return row
+
+    ids = [("Total", LEVEL_TOTAL), ("Total/1", LEVEL_STORE), ("Total/1/1_2", LEVEL_LEAF)]
+    rows = spark.sparkContext.parallelize([(*node, day, 1.0) for node in ids], 1).map(passed)
+    nodes = spark.createDataFrame(rows, "unique_id string, level string, ds date, y double")
+    total = spark.createDataFrame([(day, 5.0)], "Date date, Predictions double")
+    stores = spark.createDataFrame([(1, day, 4.0)], "Store long, Date date, Predictions double")
+    leaves = spark.createDataFrame([("1_2", day, 3.0)], "key_Store_Dept string, Date date, Predictions double")
+    plan = pipeline._reconciled(nodes, total, stores, leaves, "one_leaf")
+    assert [r.yhat for r in plan.where("method = 'bottom_up'").collect()] == [3.0] * 3
+    assert seen.value == 3
